@@ -49,15 +49,18 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("snapshot_id", "stop_id", "polled_at", "status", "body").distinct()
 
 
-def classify(snapshots: DataFrame) -> DataFrame:
+def classify(snapshots: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct snapshots with parse results.
 
+    With ``deduplicate=False`` the input must already hold one row per
+    snapshot_id (a stream deduplicated with checkpointed state, for example).
+
     Adds ``usable`` (status below 400 and body a JSON object), ``items``
     (the departures array of a usable snapshot, else null), ``valid_flags``
     and ``first_invalid`` (1-based index of the first invalid element, 0 when
     none).
     """
-    snaps = distinct_snapshots(snapshots)
+    snaps = distinct_snapshots(snapshots) if deduplicate else snapshots
     v = parse_variant(F.col("body"))
     is_obj = F.coalesce(variant_is_object(v), F.lit(False))
     usable = (F.col("status") < 400) & is_obj
@@ -80,9 +83,9 @@ def usable_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def exploded(snapshots: DataFrame) -> DataFrame:
+def exploded(snapshots: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per element of a usable snapshot, with ``valid`` and ``kept``."""
-    c = classify(snapshots).filter(F.col("usable") & F.col("items").isNotNull())
+    c = classify(snapshots, deduplicate).filter(F.col("usable") & F.col("items").isNotNull())
     rows = c.select(
         "snapshot_id",
         "stop_id",
@@ -114,11 +117,13 @@ def valid_departures(snapshots: DataFrame) -> DataFrame:
     return exploded(snapshots).select("snapshot_id", "position", "valid", "kept")
 
 
-def flatten(snapshots: DataFrame, on_invalid: str = "truncate") -> DataFrame:
+def flatten(
+    snapshots: DataFrame, on_invalid: str = "truncate", deduplicate: bool = True
+) -> DataFrame:
     """Seven-field observations of the kept elements of usable snapshots."""
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
-    rows = exploded(snapshots)
+    rows = exploded(snapshots, deduplicate)
     rows = rows.filter(F.col("kept") if on_invalid == "truncate" else F.col("valid"))
     e = F.col("element")
     return rows.select(
@@ -193,3 +198,12 @@ def poll_gaps(snapshots: DataFrame, gap_seconds: int = 120) -> DataFrame:
             "(unix_micros(polled_at) - unix_micros(previous_polled_at)) div 1000000"
         ).alias("gap_seconds_observed"),
     )
+
+
+def arrival_seq() -> Column:
+    """Unique arrival number of a flattened row: poll id, then array position.
+
+    Positions stay below 4096 (boards carry at most a few hundred departures),
+    so the number is unique and the same on every re-run.
+    """
+    return F.shiftleft(F.col("snapshot_id"), 12) + F.col("position")

@@ -119,6 +119,12 @@ SELECT topic, "partition", "offset",
 FROM o
 """
 
+# Decoded messages, one row per distinct topic position.
+MESSAGE_DEDUP_SQL = MESSAGE_BACKFILL_SQL.replace(
+    "FROM departure_messages),",
+    "FROM (SELECT DISTINCT topic, \"partition\", \"offset\", value FROM departure_messages)),",
+)
+
 # Field names of JSON-object messages with message counts.
 MESSAGE_FIELD_DISCOVERY_SQL = r"""
 WITH m AS (

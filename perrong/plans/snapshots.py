@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from perrong.operators import snapshots as ops
+from perrong.operators.snapshots import arrival_seq
 from perrong.session import run_dir
 from perrong.sources.sinks import append_new
 from perrong.sources.tables import read_table
@@ -27,15 +26,6 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "board_snapshots")
 
 
-def arrival_seq() -> F.Column:
-    """Unique arrival number of a flattened row: poll id, then array position.
-
-    Positions stay below 4096 (boards carry at most a few hundred departures),
-    so the number is unique and the same on every re-run.
-    """
-    return F.shiftleft(F.col("snapshot_id"), 12) + F.col("position")
-
-
 def usable_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Successful polls with a JSON-object body and their departure counts."""
     return ops.usable_snapshots(_snapshots(spark, root))

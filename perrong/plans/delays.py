@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perrong.operators import delays as ops
+from perrong.operators.sketches import frequent_lines
 from perrong.plans.sql import NEWEST_PER_KEY, NEWEST_PER_STOP_KEY
 from perrong.sources.tables import read_table
 
@@ -53,6 +54,11 @@ def approx_unique_departures(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_unique_departures(_log(spark, root))
 
 
+def approx_frequent_lines(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """(operator, line) pairs carrying at least ``share`` of all rows, in one pass."""
+    return frequent_lines(_log(spark, root), share)
+
+
 def unknown_delay_departures(spark: SparkSession, root: str) -> DataFrame:
     """Current departures whose newest row has no delay."""
     return ops.unknown_delay_departures(_log(spark, root))

@@ -164,8 +164,13 @@ def approx_delay_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_unique_departures(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct departure keys per stop."""
-    key = F.struct(*[F.col(k) for k in KEY])
+    """HyperLogLog++ estimate of distinct departure keys per stop.
+
+    Spark's hash skips null fields, which would make (null, "x") and
+    ("x", null) collide; each key part is therefore hashed together with its
+    own null flag.
+    """
+    key = F.struct(*[c for k in KEY for c in (F.col(k).isNull(), F.col(k))])
     return (
         _stop_rows(log)
         .groupBy("stop_id")

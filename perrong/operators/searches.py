@@ -33,15 +33,22 @@ def answered(responses: DataFrame) -> DataFrame:
     )
 
 
-def recorded_results(responses: DataFrame) -> DataFrame:
-    """Result rows of recorded answers: first 20 groups, accepted area types only."""
+def recorded_results(responses: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Result rows of recorded answers: first 20 groups, accepted area types only.
+
+    ``carry`` names extra response columns to keep on every row.
+    """
+    carry = list(carry or [])
     rows = answered(responses).select(
-        "response_id", F.posexplode(F.slice("groups", 1, SEARCH_CUT)).alias("position", "g")
+        "response_id",
+        *carry,
+        F.posexplode(F.slice("groups", 1, SEARCH_CUT)).alias("position", "g"),
     )
     g = F.col("g")
     kept = rows.filter(_accepted(g))
     return kept.select(
         "response_id",
+        *carry,
         F.col("position").cast("int").alias("position"),
         variant_text(g, "$.id").alias("stop_id"),
         variant_text(g, "$.name").alias("name"),

@@ -122,43 +122,48 @@ def _changes_in_group(key, batches, state):
     are sorted, compared with their predecessor, and the first is compared
     with the last delay kept in state.  Null counts as a value.
     """
+    import numpy as np
     import pandas as pd
 
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("ingest_seq")
-    delays = pdf["delay_seconds"].astype("Int64")
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seq = pdf["ingest_seq"].to_numpy(dtype="int64")
+    delay = pdf["delay_seconds"].to_numpy(dtype="float64", na_value=np.nan)
+    if len(seq) > 1:
+        order = np.argsort(seq, kind="stable")
+        seq, delay = seq[order], delay[order]
     if state.exists:
         seen, last = state.get
-        prev_first = pd.array([last], dtype="Int64")
+        first_prev = np.nan if last is None else float(last)
         has_first = bool(seen)
     else:
-        prev_first = pd.array([None], dtype="Int64")
-        has_first = False
-    previous = pd.concat(
-        [pd.Series(prev_first), delays.iloc[:-1].reset_index(drop=True)], ignore_index=True
-    )
-    has_prev = pd.Series([has_first] + [True] * (len(pdf) - 1))
-    cur = delays.reset_index(drop=True)
-    same = (cur.isna() & previous.isna()) | (cur == previous).fillna(False)
-    changed = has_prev & ~same.astype(bool)
-    out = pdf.reset_index(drop=True)[changed.values]
-    last_delay = delays.iloc[-1]
-    state.update((True, None if pd.isna(last_delay) else int(last_delay)))
-    if out.empty:
-        yield pd.DataFrame({f.name: pd.Series(dtype="object") for f in EVENT_SCHEMA.fields})
+        first_prev, has_first = np.nan, False
+    prev = np.empty_like(delay)
+    prev[0] = first_prev
+    prev[1:] = delay[:-1]
+    cur_null, prev_null = np.isnan(delay), np.isnan(prev)
+    same = (cur_null & prev_null) | (~cur_null & ~prev_null & (delay == prev))
+    changed = ~same
+    changed[0] = changed[0] and has_first
+    newest = delay[-1]
+    state.update((True, None if np.isnan(newest) else int(newest)))
+    idx = np.nonzero(changed)[0]
+    if idx.size == 0:
         return
-    prev_sel = previous[changed.values].reset_index(drop=True)
-    cur_sel = cur[changed.values].reset_index(drop=True)
+    n = idx.size
+    p, c = prev[idx], delay[idx]
+    stop_id, operator, line, destination, scheduled = key
     yield pd.DataFrame(
         {
-            "ingest_seq": out["ingest_seq"].astype("int64").values,
-            "stop_id": out["stop_id"].values,
-            "operator": out["operator"].values,
-            "line": out["line"].values,
-            "destination": out["destination"].values,
-            "scheduled": out["scheduled"].values,
-            "previous_delay": prev_sel.astype("Int32").values,
-            "delay_seconds": cur_sel.astype("Int32").values,
-            "change": (cur_sel - prev_sel).astype("Int32").values,
+            "ingest_seq": seq[idx],
+            "stop_id": [stop_id] * n,
+            "operator": [operator] * n,
+            "line": [line] * n,
+            "destination": [destination] * n,
+            "scheduled": [scheduled] * n,
+            "previous_delay": pd.array(np.where(np.isnan(p), None, p), dtype="Int32"),
+            "delay_seconds": pd.array(np.where(np.isnan(c), None, c), dtype="Int32"),
+            "change": pd.array(np.where(np.isnan(c - p), None, c - p), dtype="Int32"),
         }
     )
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from perrong.functions.tasks import misra_gries_summary
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType()),
@@ -34,32 +36,6 @@ def _decode(col: F.Column) -> F.Column:
     return F.when(col == "-", F.lit(None).cast("string")).otherwise(F.substring(col, 2, 1 << 30))
 
 
-def _summarize(k: int):
-    def run(batches):
-        import pandas as pd
-
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf["item"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Misra-Gries merge: subtract the (k+1)-th largest counter.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame(
-            {"item": counters.index.astype("object"), "count": counters.values, "rows": 0}
-        )
-        yield pd.concat(
-            [out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})],
-            ignore_index=True,
-        ).astype({"count": "int64", "rows": "int64"})
-
-    return run
-
-
 def frequent_lines(log: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """(operator, line) pairs with at least ``share`` of all rows, with counts.
 
@@ -70,7 +46,7 @@ def frequent_lines(log: DataFrame, share: float = 0.01, slack: float = 0.001) ->
     items = log.select(
         F.to_json(F.array(_encode(F.col("operator")), _encode(F.col("line")))).alias("item")
     )
-    summaries = items.mapInPandas(_summarize(k), SUMMARY_SCHEMA)
+    summaries = items.mapInPandas(misra_gries_summary(k), SUMMARY_SCHEMA)
     merged = summaries.groupBy("item").agg(
         F.sum("count").alias("est"), F.sum("rows").alias("rows")
     )

@@ -15,15 +15,13 @@ landed files.
 from __future__ import annotations
 
 import os
-import urllib.error
-import urllib.parse
-import urllib.request
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from perrong.functions.tasks import fetcher
+
 FETCHED = T.StructType(
     [
         T.StructField("request", T.StringType()),
@@ -34,37 +32,6 @@ FETCHED = T.StructType(
 )
 
 
-def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """GET ``url``: (status, body text); (None, None) when no response came back."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            return status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", errors="replace") if err.fp else None
-        return err.code, body
-    except (urllib.error.URLError, OSError, ValueError):
-        return None, None
-
-
-def _fetcher(template: str, field: str, key: str, timeout: float):
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            out = []
-            for value in pdf["request"]:
-                url = template.format(**{field: urllib.parse.quote(str(value)), "key": key})
-                status, body = fetch(url, timeout)
-                if status is None:
-                    # No response at all: like the poller, record nothing.
-                    continue
-                out.append((value, datetime.now(timezone.utc), status, body))
-            yield pd.DataFrame(out, columns=["request", "fetched_at", "status", "body"])
-
-    return run
-
-
 def fetch_all(
     requests: DataFrame,
     template: str,
@@ -77,7 +44,7 @@ def fetch_all(
     key = os.environ.get(key_env, "") if key_env else ""
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.select(F.col("request").cast("string")).repartition(n, "request")
-    return spread.mapInPandas(_fetcher(template, field, key, float(timeout)), FETCHED)
+    return spread.mapInPandas(fetcher(template, field, key, float(timeout)), FETCHED)
 
 
 def poll_boards(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from perrong.functions.tasks import delay_change_step
 from perrong.operators.board import summarize
 from perrong.schemas import KEY
 from perrong.streaming.common import Trigger, append_files, change_log, start
@@ -115,59 +116,6 @@ LAST_DELAY_STATE = T.StructType(
 )
 
 
-def _changes_in_group(key, batches, state):
-    """Events of one (stop, departure) group in one micro-batch.
-
-    Rows arrive in ingest_seq order across batches; within the batch they
-    are sorted, compared with their predecessor, and the first is compared
-    with the last delay kept in state.  Null counts as a value.
-    """
-    import numpy as np
-    import pandas as pd
-
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    seq = pdf["ingest_seq"].to_numpy(dtype="int64")
-    delay = pdf["delay_seconds"].to_numpy(dtype="float64", na_value=np.nan)
-    if len(seq) > 1:
-        order = np.argsort(seq, kind="stable")
-        seq, delay = seq[order], delay[order]
-    if state.exists:
-        seen, last = state.get
-        first_prev = np.nan if last is None else float(last)
-        has_first = bool(seen)
-    else:
-        first_prev, has_first = np.nan, False
-    prev = np.empty_like(delay)
-    prev[0] = first_prev
-    prev[1:] = delay[:-1]
-    cur_null, prev_null = np.isnan(delay), np.isnan(prev)
-    same = (cur_null & prev_null) | (~cur_null & ~prev_null & (delay == prev))
-    changed = ~same
-    changed[0] = changed[0] and has_first
-    newest = delay[-1]
-    state.update((True, None if np.isnan(newest) else int(newest)))
-    idx = np.nonzero(changed)[0]
-    if idx.size == 0:
-        return
-    n = idx.size
-    p, c = prev[idx], delay[idx]
-    stop_id, operator, line, destination, scheduled = key
-    yield pd.DataFrame(
-        {
-            "ingest_seq": seq[idx],
-            "stop_id": [stop_id] * n,
-            "operator": [operator] * n,
-            "line": [line] * n,
-            "destination": [destination] * n,
-            "scheduled": [scheduled] * n,
-            "previous_delay": pd.array(np.where(np.isnan(p), None, p), dtype="Int32"),
-            "delay_seconds": pd.array(np.where(np.isnan(c), None, c), dtype="Int32"),
-            "change": pd.array(np.where(np.isnan(c - p), None, c - p), dtype="Int32"),
-        }
-    )
-
-
 def delay_changes(
     log: DataFrame, events_path: str, checkpoint: str, trigger: Trigger = Trigger()
 ) -> StreamingQuery:
@@ -179,7 +127,7 @@ def delay_changes(
     """
     rows = log.select("ingest_seq", *STATE_KEY, "delay_seconds")
     events = rows.groupBy(*STATE_KEY).applyInPandasWithState(
-        _changes_in_group,
+        delay_change_step,
         EVENT_SCHEMA,
         LAST_DELAY_STATE,
         "append",

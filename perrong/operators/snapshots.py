@@ -44,28 +44,23 @@ def element_valid(e: Column) -> Column:
     )
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id."""
-    return snapshots.select("snapshot_id", "stop_id", "polled_at", "status", "body").distinct()
-
-
-def classify(snapshots: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Distinct snapshots with parse results.
-
-    With ``deduplicate=False`` the input must already hold one row per
-    snapshot_id (a stream deduplicated with checkpointed state, for example).
+def classify(snapshots: DataFrame) -> DataFrame:
+    """Landed snapshot rows with parse results.
 
     Adds ``usable`` (status below 400 and body a JSON object), ``items``
     (the departures array of a usable snapshot, else null), ``valid_flags``
     and ``first_invalid`` (1-based index of the first invalid element, 0 when
     none).
+
+    Rows sharing a snapshot_id are identical copies, so the operators below
+    parse every landed row where it lies and deduplicate their small outputs,
+    rather than shuffling whole bodies to deduplicate the input.
     """
-    snaps = distinct_snapshots(snapshots) if deduplicate else snapshots
     v = parse_variant(F.col("body"))
     is_obj = F.coalesce(variant_is_object(v), F.lit(False))
-    usable = (F.col("status") < 400) & is_obj
+    usable = F.coalesce(F.col("status") < 400, F.lit(False)) & is_obj
     items = F.when(usable, variant_array(v, "$.departures"))
-    out = snaps.select("*", usable.alias("usable"), items.alias("items"))
+    out = snapshots.select("*", usable.alias("usable"), items.alias("items"))
     flags = F.transform("items", element_valid)
     return out.withColumn("valid_flags", flags).withColumn(
         "first_invalid", F.array_position(F.col("valid_flags"), F.lit(False))
@@ -80,12 +75,12 @@ def usable_snapshots(snapshots: DataFrame) -> DataFrame:
         "stop_id",
         "polled_at",
         F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("departures"),
-    )
+    ).distinct()
 
 
-def exploded(snapshots: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """One row per element of a usable snapshot, with ``valid`` and ``kept``."""
-    c = classify(snapshots, deduplicate).filter(F.col("usable") & F.col("items").isNotNull())
+def exploded(snapshots: DataFrame) -> DataFrame:
+    """One row per element of every landed usable snapshot row (copies repeat)."""
+    c = classify(snapshots).filter(F.col("usable") & F.col("items").isNotNull())
     rows = c.select(
         "snapshot_id",
         "stop_id",
@@ -109,24 +104,28 @@ def explode_departures(snapshots: DataFrame) -> DataFrame:
     """Every element of usable snapshots with its 0-based position, as JSON text."""
     return exploded(snapshots).select(
         "snapshot_id", "stop_id", "position", variant_json(F.col("element")).alias("element")
-    )
+    ).distinct()
 
 
 def valid_departures(snapshots: DataFrame) -> DataFrame:
     """Validity and first-invalid-rule outcome of every element."""
-    return exploded(snapshots).select("snapshot_id", "position", "valid", "kept")
+    return exploded(snapshots).select("snapshot_id", "position", "valid", "kept").distinct()
 
 
 def flatten(
     snapshots: DataFrame, on_invalid: str = "truncate", deduplicate: bool = True
 ) -> DataFrame:
-    """Seven-field observations of the kept elements of usable snapshots."""
+    """Seven-field observations of the kept elements of usable snapshots.
+
+    With ``deduplicate=False`` the input must hold one row per snapshot_id
+    (a stream deduplicated with checkpointed state, for example).
+    """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
-    rows = exploded(snapshots, deduplicate)
+    rows = exploded(snapshots)
     rows = rows.filter(F.col("kept") if on_invalid == "truncate" else F.col("valid"))
     e = F.col("element")
-    return rows.select(
+    out = rows.select(
         "snapshot_id",
         "position",
         variant_text(e, "$.agency.name").alias("operator"),
@@ -137,6 +136,7 @@ def flatten(
         variant_int32(e, "$.delay").alias("delay_seconds"),
         "stop_id",
     )
+    return out.distinct() if deduplicate else out
 
 
 def validation_report(snapshots: DataFrame) -> DataFrame:
@@ -159,19 +159,27 @@ def validation_report(snapshots: DataFrame) -> DataFrame:
         F.when(ok, n).otherwise(0).cast("int").alias("elements"),
         F.when(ok, valid).otherwise(0).cast("int").alias("valid_elements"),
         F.when(ok, kept).otherwise(0).cast("int").alias("kept_elements"),
-    )
+    ).distinct()
 
 
 def poll_health(snapshots: DataFrame) -> DataFrame:
     """Per stop: polls, failed, unparseable, empty, departures carried, poll range."""
     c = classify(snapshots)
     n = F.coalesce(F.size("items"), F.lit(0))
-    return c.groupBy("stop_id").agg(
+    per_poll = c.select(
+        "snapshot_id",
+        "stop_id",
+        "polled_at",
+        "status",
+        "usable",
+        F.when(F.col("usable"), n).otherwise(0).alias("n"),
+    ).distinct()
+    return per_poll.groupBy("stop_id").agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(F.col("status") >= 400).alias("failed"),
         F.count_if((F.col("status") < 400) & ~F.col("usable")).alias("unparseable"),
-        F.count_if(F.col("usable") & (n == 0)).alias("empty"),
-        F.sum(F.when(F.col("usable"), n).otherwise(0)).cast("long").alias("departures"),
+        F.count_if(F.col("usable") & (F.col("n") == 0)).alias("empty"),
+        F.sum("n").cast("long").alias("departures"),
         F.min("polled_at").alias("first_poll"),
         F.max("polled_at").alias("last_poll"),
     )

@@ -222,3 +222,66 @@ def delay_anomalies(log: DataFrame, z_min: float = 3.0, min_known: int = 10) ->
     return j.select(
         "operator", "line", "destination", "scheduled", "delay_seconds", z.alias("z")
     ).filter(F.col("z") >= F.lit(float(z_min)))
+
+
+def stop_delay_trend(log: DataFrame) -> DataFrame:
+    """Per stop and scheduled day: mean newest delay and its change since the last day.
+
+    Departures are the newest row per (stop, key) with a known delay and a
+    scheduled text whose date can be read.  The previous day is the nearest
+    earlier day with departures at that stop; the window runs over one row
+    per stop and day, so a busy stop is no larger than a quiet one.
+    """
+    deps = newest_delays(_stop_rows(log), ["stop_id"]).filter(
+        F.col("delay_seconds").isNotNull() & F.col("scheduled").rlike(SCHEDULED_HOUR_FORM)
+    )
+    days = deps.groupBy("stop_id", F.substring("scheduled", 1, 10).alias("day")).agg(
+        F.count(F.lit(1)).alias("departures"), F.avg("delay_seconds").alias("avg_delay")
+    )
+    w = Window.partitionBy("stop_id").orderBy("day")
+    prev = F.lag("avg_delay").over(w)
+    return days.select(
+        "stop_id",
+        "day",
+        "departures",
+        "avg_delay",
+        prev.alias("previous_avg_delay"),
+        (F.col("avg_delay") - prev).alias("change"),
+    )
+
+
+# A current departure within this many seconds of schedule counts as punctual.
+PUNCTUAL_SECONDS = 60
+
+
+def line_punctuality_ranking(log: DataFrame) -> DataFrame:
+    """Operators and lines ranked by the share of punctual current departures.
+
+    Current departures are the newest row per key over all stops, with a
+    known delay and a non-null operator and line.  Ties rank by more known
+    delays, then operator and line.  The ranking window runs over one row
+    per line.
+    """
+    deps = newest_delays(
+        log.filter(F.col("operator").isNotNull() & F.col("line").isNotNull())
+    ).filter(F.col("delay_seconds").isNotNull())
+    lines = deps.groupBy("operator", "line").agg(
+        F.count(F.lit(1)).alias("known_delays"),
+        F.count_if(F.abs(F.col("delay_seconds")) <= PUNCTUAL_SECONDS).alias("punctual"),
+    )
+    share = (F.col("punctual") / F.col("known_delays")).alias("punctuality")
+    lines = lines.select("operator", "line", "known_delays", "punctual", share)
+    order = Window.orderBy(
+        F.col("punctuality").desc(),
+        F.col("known_delays").desc(),
+        F.col("operator").asc(),
+        F.col("line").asc(),
+    )
+    return lines.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "operator",
+        "line",
+        "known_delays",
+        "punctual",
+        "punctuality",
+    )

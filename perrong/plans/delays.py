@@ -59,6 +59,16 @@ def approx_frequent_lines(spark: SparkSession, root: str, share: float = 0.01) -
     return frequent_lines(_log(spark, root), share)
 
 
+def stop_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean newest delay per stop and day, with the change since the stop's last day."""
+    return ops.stop_delay_trend(_log(spark, root))
+
+
+def line_punctuality_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Lines ranked by the share of current departures within a minute of schedule."""
+    return ops.line_punctuality_ranking(_log(spark, root))
+
+
 def unknown_delay_departures(spark: SparkSession, root: str) -> DataFrame:
     """Current departures whose newest row has no delay."""
     return ops.unknown_delay_departures(_log(spark, root))
@@ -162,3 +172,32 @@ FROM d JOIN s ON d.operator IS NOT DISTINCT FROM s.operator
              AND d.line IS NOT DISTINCT FROM s.line
 WHERE (d.delay_seconds - s.m) / s.sd >= 3
 """
+
+# Mean newest delay per stop and scheduled day, with the previous day's.
+STOP_DELAY_TREND_SQL = "WITH " + NEWEST_PER_STOP_KEY + r""",
+d AS (
+  SELECT stop_id, substr(scheduled, 1, 10) AS day, CAST(count(*) AS BIGINT) AS departures,
+         avg(delay_seconds) AS avg_delay
+  FROM newest_stop
+  WHERE delay_seconds IS NOT NULL
+    AND regexp_full_match(scheduled, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?')
+  GROUP BY stop_id, substr(scheduled, 1, 10))
+SELECT stop_id, day, departures, avg_delay,
+       lag(avg_delay) OVER (PARTITION BY stop_id ORDER BY day) AS previous_avg_delay,
+       avg_delay - lag(avg_delay) OVER (PARTITION BY stop_id ORDER BY day) AS change
+FROM d
+"""
+
+# Lines ranked by the share of current departures within 60 seconds of schedule.
+LINE_PUNCTUALITY_RANKING_SQL = "WITH " + NEWEST_PER_KEY + """,
+l AS (
+  SELECT operator, line, CAST(count(*) AS BIGINT) AS known_delays,
+         CAST(count(*) FILTER (WHERE abs(delay_seconds) <= 60) AS BIGINT) AS punctual
+  FROM newest
+  WHERE operator IS NOT NULL AND line IS NOT NULL AND delay_seconds IS NOT NULL
+  GROUP BY operator, line)
+SELECT CAST(row_number() OVER (ORDER BY punctual / known_delays DESC, known_delays DESC,
+                                operator, line) AS INTEGER) AS "rank",
+       operator, line, known_delays, punctual, punctual / known_delays AS punctuality
+FROM l
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perrong.operators import messages as ops
 from perrong.session import run_dir
 from perrong.sources.tables import read_table
+from perrong.sources.topic import write_topic
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -40,13 +41,7 @@ def message_publish(
     """
     msgs = ops.publish_messages(read_table(spark, root, "departure_log"), topic)
     if bootstrap_servers:
-        (
-            msgs.select("key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .save()
-        )
+        write_topic(msgs, bootstrap_servers, topic)
         return msgs
     target = out_path or f"{run_dir(spark, 'message_publish')}/topic"
     msgs.write.mode("append").parquet(target)

@@ -4,42 +4,52 @@ A manager runs at most one poller: ``start s`` stops its other pollers and
 runs ``s`` (a start of the stop already running changes nothing), ``stop s``
 and ``exit s`` end ``s`` if it runs, and a start without a stop does nothing.
 
-The replay is expressed with windows over each manager's commands: the
-non-null starts cut the command stream into segments; a segment's poller
-runs until the first stop/exit of its stop inside the segment; consecutive
-segments of the same stop whose earlier one never ended form one run.
+The replay is a set of aggregations and joins: the non-null starts cut each
+manager's command stream into segments; a segment's poller runs until the
+first stop/exit of its stop inside the segment; consecutive segments of the
+same stop whose earlier one never ended form one run.
 Commands are ordered by ``issued_at`` and then ``command_id`` whatever the
 file order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perrong.operators.sequence import running_sum_within
+
+# Segments per ordered bucket when numbering runs.
+SEG_BUCKET = 10_000
+
 
 def segments(commands: DataFrame, as_of=None) -> DataFrame:
     """One row per start segment of each manager.
 
     Columns: manager_id, seg (1-based), stop_id, seg_start (issued_at of the
     start), ended_at (first stop/exit of that stop within the segment, or
-    null), next_start (issued_at of the next segment's start, or null).
+    null), next_start (issued_at of the next segment's start, or null),
+    prev_stop and prev_open (the previous segment's stop and whether it was
+    still running when this one started).
+
+    Segment numbers are a running count of starts, summed per hour of
+    ``issued_at`` and carried across hours; neighbouring segments are found
+    by joining on ``seg - 1`` and ``seg + 1``.  No step holds all commands of
+    one manager in one task.
     """
     cmds = commands
     if as_of is not None:
         cmds = cmds.filter(F.col("issued_at") <= as_of)
     is_start = (F.col("action") == "start") & F.col("stop_id").isNotNull()
-    order = Window.partitionBy("manager_id").orderBy("issued_at", "command_id")
-    tagged = cmds.select(
-        "manager_id", "stop_id", "action", "issued_at", "command_id", is_start.alias("is_start")
-    ).withColumn(
+    tagged = running_sum_within(
+        cmds.select("manager_id", "stop_id", "action", "issued_at", "command_id"),
+        ["manager_id"],
+        ["issued_at", "command_id"],
+        is_start.cast("long"),
+        F.date_trunc("hour", F.col("issued_at")),
         "seg",
-        F.sum(F.col("is_start").cast("int")).over(
-            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    tagged = tagged.filter(F.col("seg") > 0)
-    starts = tagged.filter("is_start").select(
+    ).filter(F.col("seg") > 0)
+    starts = tagged.filter(is_start).select(
         "manager_id", "seg", "stop_id", F.col("issued_at").alias("seg_start")
     )
     ends = tagged.filter(F.col("action").isin("stop", "exit")).select(
@@ -58,10 +68,24 @@ def segments(commands: DataFrame, as_of=None) -> DataFrame:
     segs = joined.groupBy("manager_id", "seg", "stop_id", "seg_start").agg(
         F.min("_end_at").alias("ended_at")
     )
-    by_mgr = Window.partitionBy("manager_id").orderBy("seg")
-    return segs.withColumn("next_start", F.lead("seg_start").over(by_mgr)).withColumn(
-        "prev_stop", F.lag("stop_id").over(by_mgr)
-    ).withColumn("prev_open", F.lag(F.col("ended_at").isNull()).over(by_mgr))
+    nxt = segs.select(
+        F.col("manager_id").alias("_n_mgr"),
+        (F.col("seg") - 1).alias("_n_seg"),
+        F.col("seg_start").alias("next_start"),
+    )
+    prv = segs.select(
+        F.col("manager_id").alias("_p_mgr"),
+        (F.col("seg") + 1).alias("_p_seg"),
+        F.col("stop_id").alias("prev_stop"),
+        F.col("ended_at").isNull().alias("prev_open"),
+    )
+    with_next = segs.join(
+        nxt, (F.col("manager_id") == F.col("_n_mgr")) & (F.col("seg") == F.col("_n_seg")), "left"
+    )
+    both = with_next.join(
+        prv, (F.col("manager_id") == F.col("_p_mgr")) & (F.col("seg") == F.col("_p_seg")), "left"
+    )
+    return both.drop("_n_mgr", "_n_seg", "_p_mgr", "_p_seg")
 
 
 def runs(commands: DataFrame, as_of=None) -> DataFrame:
@@ -69,18 +93,16 @@ def runs(commands: DataFrame, as_of=None) -> DataFrame:
 
     A run ends at the first later command of its manager that ends it: a
     stop or exit of its stop, or a start of another stop; ended_at is null
-    when none has.
+    when none has.  Run numbers are a running count of the segments that
+    begin a run, bucketed like the segment numbers.
     """
     segs = segments(commands, as_of)
     continues = (F.col("prev_stop") == F.col("stop_id")) & F.coalesce(
         F.col("prev_open"), F.lit(False)
     )
-    by_mgr = Window.partitionBy("manager_id").orderBy("seg")
-    marked = segs.withColumn("new_run", ~F.coalesce(continues, F.lit(False))).withColumn(
-        "run",
-        F.sum(F.col("new_run").cast("int")).over(
-            by_mgr.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    new_run = (~F.coalesce(continues, F.lit(False))).cast("long")
+    marked = running_sum_within(
+        segs, ["manager_id"], ["seg"], new_run, F.floor(F.col("seg") / F.lit(SEG_BUCKET)), "run"
     )
     # The segment's own end, or the next start when that start is of another stop.
     seg_end = F.coalesce(F.col("ended_at"), F.col("next_start"))

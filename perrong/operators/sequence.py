@@ -59,6 +59,40 @@ def number_within(
     return _drop_join_dupes(out, ranked, group + ["_bucket"]).drop("_bucket", "_rn", "_before")
 
 
+def running_sum_within(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    value: Column,
+    bucket: Column,
+    result: str = "running_sum",
+) -> DataFrame:
+    """Add ``result``: the sum of ``value`` over the group's rows up to this one.
+
+    ``order`` (column names) must be total within a group; ``bucket`` must
+    never decrease along it.  Sums run inside each bucket in parallel and are
+    shifted by the totals of the group's earlier buckets.
+    """
+    b = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    inner = (
+        Window.partitionBy(*_cols(group), F.col("_bucket"))
+        .orderBy(*_cols(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = b.withColumn("_local", F.sum("_v").over(inner))
+    summary = b.groupBy(*group, "_bucket").agg(F.sum("_v").alias("_total"))
+    by_group = (
+        Window.partitionBy(*_cols(group)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summary = summary.select(
+        *group, "_bucket", F.coalesce(F.sum("_total").over(by_group), F.lit(0)).alias("_before")
+    )
+    joined = local.join(summary, on=_null_safe(group + ["_bucket"], local, summary))
+    out = _drop_join_dupes(joined, local, group + ["_bucket"])
+    out = out.withColumn(result, F.col("_before") + F.col("_local"))
+    return out.drop("_bucket", "_v", "_local", "_before")
+
+
 def previous_within(
     df: DataFrame,
     group: list[str],

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries of the jobs."""
+"""SQL fragments shared by the SQL statements of the jobs' answers."""
 
 # Newest row per departure key over all stops.
 NEWEST_PER_KEY = """

@@ -57,3 +57,27 @@ def local_session(cores: int = 8, app: str = "perrong") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for running the jobs over ``input_bytes`` of tables on ``cores`` cores.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` (at least two waves of tasks), and adaptive
+    execution coalesces them when filters and aggregations shrink the data
+    and splits skewed join partitions.  Scans read splits of the same size.
+    Streaming state lives in RocksDB, which keeps large per-departure state
+    off the JVM heap.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perrong.functions.display import delay_class_name
-from perrong.operators.latest import latest_per_key
 from perrong.schemas import KEY
 
 # Scheduled text whose hour can be read: date-time, optionally Z or an offset.

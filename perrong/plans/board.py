@@ -130,3 +130,35 @@ SELECT CAST(1 AS INTEGER) AS page, CAST(50 AS INTEGER) AS per_page,
        CAST(count(*) AS BIGINT) AS total_items
 FROM k
 """
+
+_LOCAL = r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}'"
+_ZONED = r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})'"
+
+
+def _clock(col: str) -> str:
+    return f"""CASE WHEN {col} IS NULL OR {col} = '' THEN '-'
+      WHEN regexp_full_match({col}, {_LOCAL}) AND TRY_CAST({col} AS TIMESTAMP) IS NOT NULL
+        THEN substr({col}, 12, 8)
+      WHEN regexp_full_match({col}, {_ZONED})
+           AND TRY_STRPTIME(replace({col}, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+        THEN strftime(timezone('Europe/Stockholm',
+               TRY_STRPTIME(replace({col}, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')), '%H:%M:%S')
+      ELSE 'Invalid Date' END"""
+
+
+# First page of the all-stops board formatted for display in Europe/Stockholm.
+BOARD_DISPLAY_SQL = _DEPARTURES_SQL + f"""
+SELECT position,
+       coalesce(nullif(operator, ''), '-') AS operator_label,
+       coalesce(nullif(line, ''), '-') AS line_label,
+       coalesce(nullif(destination, ''), '-') AS destination_label,
+       {_clock("scheduled")} AS scheduled_label,
+       {_clock("realtime")} AS realtime_label,
+       CASE WHEN delay_seconds IS NULL THEN '-'
+            WHEN delay_seconds > 0 THEN '+' || delay_seconds || 's'
+            WHEN delay_seconds < 0 THEN delay_seconds || 's'
+            ELSE 'On time' END AS delay_label,
+       CASE WHEN delay_seconds > 0 THEN 'delay-positive'
+            WHEN delay_seconds < 0 THEN 'delay-negative' END AS delay_class
+FROM board WHERE position <= 50
+"""

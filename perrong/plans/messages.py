@@ -164,3 +164,31 @@ m AS (
 SELECT topic, "partition", "offset", value, "timestamp" FROM m
 WHERE NOT CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END
 """
+
+# Outcome and missing field count per topic position.
+MESSAGE_VALIDATION_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", value FROM departure_messages),
+m AS (
+  SELECT *, CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL
+                 ELSE decode(value) END AS t
+  FROM d),
+o AS (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS is_obj
+      FROM m)
+SELECT topic, "partition", "offset",
+  CASE WHEN NOT is_obj THEN 'undecodable'
+       WHEN json_exists(t, '$.delay_seconds') AND json_type(t, '$.delay_seconds') <> 'NULL'
+            AND NOT (json_type(t, '$.delay_seconds') IN ('BIGINT', 'UBIGINT')
+                     AND TRY_CAST(json_extract(t, '$.delay_seconds') AS BIGINT)
+                         BETWEEN -2147483648 AND 2147483647)
+         THEN 'type_error'
+       ELSE 'ok' END AS outcome,
+  CAST(CASE WHEN NOT is_obj THEN 7 ELSE
+    (CASE WHEN json_exists(t, '$.operator') THEN 0 ELSE 1 END)
+    + (CASE WHEN json_exists(t, '$.line') THEN 0 ELSE 1 END)
+    + (CASE WHEN json_exists(t, '$.destination') THEN 0 ELSE 1 END)
+    + (CASE WHEN json_exists(t, '$.scheduled') THEN 0 ELSE 1 END)
+    + (CASE WHEN json_exists(t, '$.realtime') THEN 0 ELSE 1 END)
+    + (CASE WHEN json_exists(t, '$.delay_seconds') THEN 0 ELSE 1 END)
+    + (CASE WHEN json_exists(t, '$.stop_id') THEN 0 ELSE 1 END) END AS INTEGER) AS missing_fields
+FROM o
+"""

@@ -6,7 +6,7 @@ DataFrame jobs whose model tables hold one row per group.
 
 * ``fit_delay_model`` learns the median final delay per (operator, line),
   per operator and overall; a prediction uses the most specific level
-  with at least ``min_count`` training examples (medians minimise the mean
+  with at least ``min_count`` (default 5) training examples (medians minimise the mean
   absolute error).
 * ``fit_late_model`` learns the share of late departures along the chain
   overall -> operator -> (operator, line) -> (operator, line, hour of day),
@@ -70,7 +70,7 @@ def fit_delay_model(train: DataFrame, accuracy: int = 10000) -> list[DataFrame]:
     ]
 
 
-def predict_delay(test: DataFrame, model: list[DataFrame], min_count: int = 10) -> DataFrame:
+def predict_delay(test: DataFrame, model: list[DataFrame], min_count: int = 5) -> DataFrame:
     """Add ``predicted_delay``: the most specific median backed by enough examples."""
     out = test
     choices = []

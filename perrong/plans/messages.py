@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perrong.operators import messages as ops
 from perrong.session import run_dir
-from perrong.sources.tables import read_table
+from perrong.sources.tables import read_table, spread
 from perrong.sources.topic import write_topic
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "departure_messages")
+    return spread(read_table(spark, root, "departure_messages"))
 
 
 def message_backfill(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:

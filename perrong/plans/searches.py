@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perrong.operators import searches as ops
-from perrong.sources.tables import read_table
+from perrong.sources.tables import read_table, spread
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "stop_search_responses")
+    return spread(read_table(spark, root, "stop_search_responses"))
 
 
 def stop_search_recorded(spark: SparkSession, root: str) -> DataFrame:

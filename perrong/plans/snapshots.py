@@ -7,7 +7,7 @@ from perrong.operators import snapshots as ops
 from perrong.operators.snapshots import arrival_seq
 from perrong.session import run_dir
 from perrong.sources.sinks import append_new
-from perrong.sources.tables import read_table
+from perrong.sources.tables import read_table, spread
 
 SNAPSHOT_ROW = [
     "snapshot_id",
@@ -23,7 +23,7 @@ SNAPSHOT_ROW = [
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "board_snapshots")
+    return spread(read_table(spark, root, "board_snapshots"))
 
 
 def usable_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Run a job from the command line, for example under spark-submit.
 
-    spark-submit -m perrong board_summary --root hdfs:///data/transit \
-        --param stop_id=740098000 --out hdfs:///reports/summary
+    spark-submit --py-files perrong.zip perrong/__main__.py board_summary \
+        --root hdfs:///data/transit --param stop_id=740098000 --out hdfs:///reports/summary
 
 Jobs are the functions of the ``perrong.plans`` modules that take
 ``(spark, root, ...)``; ``--param name=value`` passes keyword parameters

@@ -159,3 +159,25 @@ def test_processing_time_trigger_starts(spark, every):
     finally:
         q.stop()
     assert live.board_state(spark.read.parquet(f"{base}/changes")).count() == 1
+
+
+def test_continuous_topic_ingest_and_batch_sink(spark):
+    from perrong.plans.streams import start_topic_ingest
+    from perrong.streaming.common import append_to
+
+    base = tempfile.mkdtemp(prefix="stream-")
+    _land(_messages(spark, [0, 1, 2]), f"{base}/src")
+    q = start_topic_ingest(
+        spark, f"{base}/log", f"{base}/ck", topic_path=f"{base}/src", every="1 second"
+    )
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(f"{base}/log").count() == 3
+    # A batch data source as sink, one write per non-empty micro-batch.
+    stream = stream_folder(spark, f"{base}/src", "departure_messages")
+    w = append_to(messages.decode_messages(stream), "json", {"path": f"{base}/json"})
+    q2 = w.option("checkpointLocation", f"{base}/ck2").trigger(availableNow=True).start()
+    _run(q2)
+    assert spark.read.json(f"{base}/json").count() == 3

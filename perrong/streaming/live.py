@@ -108,25 +108,45 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Last delay of every departure of one state group, as parallel arrays.
 LAST_DELAY_STATE = T.StructType(
     [
-        T.StructField("seen", T.BooleanType()),
-        T.StructField("delay", T.IntegerType()),
+        T.StructField("departures", T.ArrayType(T.StringType())),
+        T.StructField("delays", T.ArrayType(T.IntegerType())),
     ]
 )
 
+# State groups per scheduled date.
+DAY_BUCKETS = 64
+
 
 def delay_changes(
-    log: DataFrame, events_path: str, checkpoint: str, trigger: Trigger = Trigger()
+    log: DataFrame,
+    events_path: str,
+    checkpoint: str,
+    trigger: Trigger = Trigger(),
+    buckets: int = DAY_BUCKETS,
 ) -> StreamingQuery:
     """Emit a delay change event whenever a departure's reported delay changes.
 
-    The last delay of every (stop, departure) key is checkpointed state;
-    events are appended exactly once to ``events_path``.  The log must be
-    delivered in ingest_seq order (any batch split).
+    The last delay of every (stop, departure) key is checkpointed state.
+    State is grouped by the departure's scheduled date and a hash bucket of
+    the key: all rows of a departure share its date, so each group holds an
+    exact map of its departures' last delays, bounded by one day's
+    departures per bucket, and one Python call handles many departures at
+    once.  Raise ``buckets`` when a day holds millions of departures.  Events
+    are appended exactly once to ``events_path``.  The log must be delivered
+    in ingest_seq order (any batch split).
     """
-    rows = log.select("ingest_seq", *STATE_KEY, "delay_seconds")
-    events = rows.groupBy(*STATE_KEY).applyInPandasWithState(
+    rows = log.select(
+        "ingest_seq",
+        *STATE_KEY,
+        "delay_seconds",
+        F.to_json(F.array(*[F.col(k) for k in STATE_KEY])).alias("_k"),
+        F.substring("scheduled", 1, 10).alias("_day"),
+        F.pmod(F.xxhash64(*STATE_KEY), F.lit(int(buckets))).alias("_bucket"),
+    )
+    events = rows.groupBy("_day", "_bucket").applyInPandasWithState(
         delay_change_step,
         EVENT_SCHEMA,
         LAST_DELAY_STATE,
@@ -134,4 +154,3 @@ def delay_changes(
         "NoTimeout",
     )
     return start(append_files(events, events_path), checkpoint, trigger, None)
-

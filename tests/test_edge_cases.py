@@ -314,3 +314,21 @@ def test_recorded_search_answers(spark):
     pop = {r.query_text: r for r in searches.query_popularity(df).collect()}
     assert (pop["ring"].searches, pop["ring"].failed, pop["ring"].stops_found) == (3, 1, 16)
     assert "x" not in pop
+
+
+def test_trim_matches_python_strip(spark):
+    from perrong.functions.text import fold
+
+    # Invented names padded with assorted white space.
+    texts = ["  Solna ", "\tKISTA\n", "　Mörby ", "", None, " x y ", " "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(fold(F.col("t"))).collect()]
+    assert got == [None if t is None else t.strip().lower() for t in texts]
+
+
+def test_whitespace_set_is_pythons():
+    import sys
+
+    from perrong.functions.text import WHITESPACE
+
+    assert WHITESPACE == "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace())

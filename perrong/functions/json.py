@@ -73,11 +73,6 @@ def variant_int32(v: Column, path: str) -> Column:
     )
 
 
-def variant_has_key(v: Column, path: str) -> Column:
-    """True when the key at ``path`` is present (its value may be JSON null)."""
-    return F.try_variant_get(v, path, "variant").isNotNull()
-
-
 def variant_json(v: Column) -> Column:
     """JSON text of a variant; null for a JSON null."""
     return F.when(~F.is_variant_null(v), F.to_json(v))

@@ -69,8 +69,3 @@ def filter_stop(log: DataFrame, stop_id: str | None) -> DataFrame:
     if stop_id:
         return log.filter(F.col("stop_id") == F.lit(stop_id))
     return log
-
-
-def newest_value(value: str, order: str = "ingest_seq") -> Column:
-    """Aggregate: ``value`` of the row with the greatest ``order`` (null kept)."""
-    return F.max_by(F.col(value), F.col(order))

@@ -87,10 +87,6 @@ def message_quarantine(
     return spark.read.parquet(target)
 
 
-def _text(col: str = "value") -> str:
-    return f"CAST(decode({col}) AS VARCHAR)"
-
-
 # Every message row decoded with the seven-field rules.
 MESSAGE_BACKFILL_SQL = r"""
 WITH m AS (

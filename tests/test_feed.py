@@ -52,3 +52,31 @@ def test_live_search_cuts_and_filters(spark):
     queries = spark.createDataFrame([(" vik ",), ("v",)], "query string")
     rows = live_stop_search(spark, queries, "file://" + folder + "/{query}.json").collect()
     assert sorted(int(r.stop_id) for r in rows) == [i for i in range(20) if i % 2]
+
+
+def test_polling_every_interval_lands_snapshots(spark):
+    import time
+
+    from perrong.plans.live import start_feed_polling
+
+    base = tempfile.mkdtemp(prefix="poll-")
+    os.makedirs(f"{base}/feed")
+    with open(f"{base}/feed/S1.json", "w", encoding="utf-8") as fh:
+        json.dump({"departures": []}, fh)
+    commands = spark.createDataFrame(
+        [(1, "m1", "S1", "start", datetime(2026, 3, 2, 6))], POLLER_COMMANDS
+    )
+    commands.write.parquet(f"{base}/tables/poller_commands.parquet")
+    q = start_feed_polling(
+        spark, f"{base}/tables", "file://" + base + "/feed/{stop_id}.json",
+        f"{base}/snapshots", f"{base}/ck", every="1 second",
+    )
+    try:
+        # The rate source always has data, so wait for the first landing.
+        deadline = time.time() + 120
+        while time.time() < deadline and not os.path.exists(f"{base}/snapshots/_SUCCESS"):
+            time.sleep(1)
+    finally:
+        q.stop()
+    rows = spark.read.parquet(f"{base}/snapshots").collect()
+    assert rows and all(r.stop_id == "S1" and r.status == 200 for r in rows)

@@ -19,10 +19,6 @@ OFFSET_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def round2(x: Column) -> Column:
     """Round a double to 2 decimals like Python's ``round(x, 2)``.
 
@@ -43,13 +39,15 @@ def wall_time(text: Column) -> Column:
 
 
 def ntz_seconds(ntz: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ (zone free)."""
-    return F.timestamp_diff("SECOND", _epoch(), ntz)
+    """Whole seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ read as UTC.
 
-
-def seconds_to_ntz(seconds: Column) -> Column:
-    """TIMESTAMP_NTZ that many seconds after 1970-01-01 00:00:00 (zone free)."""
-    return F.timestamp_add("SECOND", seconds, _epoch())
+    The wall time is written out and parsed back with an explicit +00:00
+    offset, so no step depends on the session time zone (NTZ arithmetic
+    such as ``timestampdiff`` moves wall times that fall into a
+    daylight-saving gap of the session zone).
+    """
+    text = F.concat(ntz.cast("string"), F.lit("+00:00"))
+    return F.unix_seconds(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
 def offset_seconds(text: Column) -> Column:
@@ -62,6 +60,13 @@ def offset_seconds(text: Column) -> Column:
     )
 
 
+def offset_zone(text: Column) -> Column:
+    """Zone id of the offset written at the end of ``text``: UTC for Z, else +-HH:MM."""
+    return F.when(text.rlike(ZULU_FORM), F.lit("UTC")).when(
+        text.rlike(OFFSET_FORM), F.substring(text, 20, 6)
+    )
+
+
 def instant_seconds(text: Column, local_tz: str | Column) -> Column:
     """Epoch seconds of an ISO time: wall time in ``local_tz``, Z, or +-HH:MM.
 
@@ -85,10 +90,8 @@ def clock_label(text: Column, display_tz: str = "Europe/Stockholm") -> Column:
     """
     wall = wall_time(text)
     as_written = F.substring(wall.cast("string"), 12, 8)
-    utc = seconds_to_ntz(ntz_seconds(wall) - offset_seconds(text))
-    zoned = F.substring(
-        F.convert_timezone(F.lit("UTC"), F.lit(display_tz), utc).cast("string"), 12, 8
-    )
+    shown = F.convert_timezone(offset_zone(text), F.lit(display_tz), wall)
+    zoned = F.substring(shown.cast("string"), 12, 8)
     return (
         F.when(text.isNull() | (text == ""), F.lit("-"))
         .when(text.rlike(LOCAL_FORM) & wall.isNotNull(), as_written)

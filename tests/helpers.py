@@ -21,9 +21,12 @@ def duckdb_answer(sql: str, root: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v):
+def _norm(v, local_naive: bool = False):
     if v is None or v is pd.NaT:
         return None
+    if local_naive and isinstance(v, datetime) and v.tzinfo is None:
+        # Spark hands out timestamps as naive local times of this process.
+        v = v.astimezone(timezone.utc)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -58,7 +61,7 @@ def rows_of(df) -> list[tuple]:
     """Rows of a Spark or pandas DataFrame as normalised, sorted tuples."""
     if hasattr(df, "toPandas"):
         cols = df.columns
-        data = [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
+        data = [tuple(_norm(r[c], local_naive=True) for c in cols) for r in df.collect()]
     else:
         cols = list(df.columns)
         data = [tuple(_norm(x) for x in row) for row in df.itertuples(index=False, name=None)]

@@ -79,3 +79,48 @@ def test_first_invalid_rule_matches_python(spark, boards):
                 break
             want.add((i, p))
     assert got == want and skip == want_skip
+
+
+command = st.tuples(
+    st.sampled_from(["m1", "m2"]),
+    st.sampled_from([None, "S1", "S2", "S3"]),
+    st.sampled_from(["start", "start", "stop", "exit"]),
+    st.integers(min_value=0, max_value=8),
+)
+
+
+def _python_runs(cmds):
+    """Replay commands per manager in (issued_at, command_id) order."""
+    runs = []
+    for mgr in sorted({c[1] for c in cmds}):
+        running = None
+        for cid, _, stop, action, t in sorted((c for c in cmds if c[1] == mgr), key=lambda c: (c[4], c[0])):
+            if action == "start" and stop is not None:
+                if running is not None and running[0] == stop:
+                    continue
+                if running is not None:
+                    runs.append((mgr, running[0], running[1], t))
+                running = (stop, t)
+            elif action in ("stop", "exit") and running is not None and running[0] == stop:
+                runs.append((mgr, running[0], running[1], t))
+                running = None
+        if running is not None:
+            runs.append((mgr, running[0], running[1], None))
+    return sorted(runs, key=str)
+
+
+@SETTINGS
+@given(st.lists(command, min_size=1, max_size=20))
+def test_poller_replay_matches_python(spark, cmds):
+    from perrong.operators import pollers
+    from perrong.schemas import POLLER_COMMANDS
+
+    rows = [(i + 1, m, s, a, T0 + timedelta(minutes=t)) for i, (m, s, a, t) in enumerate(cmds)]
+    df = spark.createDataFrame(rows, POLLER_COMMANDS)
+    got = sorted(
+        ((r.manager_id, r.stop_id, r.started_at, r.ended_at) for r in pollers.runs(df).collect()),
+        key=str,
+    )
+    assert got == _python_runs(rows)
+    active = {(r.manager_id, r.stop_id, r.started_at) for r in pollers.active_pollers(df).collect()}
+    assert active == {(m, s, a) for m, s, a, e in _python_runs(rows) if e is None}

@@ -124,3 +124,33 @@ def test_poller_replay_matches_python(spark, cmds):
     assert got == _python_runs(rows)
     active = {(r.manager_id, r.stop_id, r.started_at) for r in pollers.active_pollers(df).collect()}
     assert active == {(m, s, a) for m, s, a, e in _python_runs(rows) if e is None}
+
+
+@SETTINGS
+@given(
+    st.lists(command, min_size=1, max_size=12),
+    st.lists(
+        st.tuples(st.integers(0, 30), st.sampled_from(["S1", "S2", "S3"]), st.integers(0, 600)),
+        max_size=30,
+    ),
+)
+def test_coverage_matches_python(spark, cmds, snaps):
+    from perrong.operators import pollers
+    from perrong.schemas import POLLER_COMMANDS
+
+    # Commands every 20 minutes apart on average so runs span several hours.
+    rows = [(i + 1, m, s, a, T0 + timedelta(minutes=20 * t)) for i, (m, s, a, t) in enumerate(cmds)]
+    snap_rows = [(sid, stop, T0 + timedelta(minutes=m), 200, None) for sid, stop, m in snaps]
+    got = pollers.monitored_stop_coverage(
+        spark.createDataFrame(rows, POLLER_COMMANDS),
+        spark.createDataFrame(snap_rows, BOARD_SNAPSHOTS) if snap_rows
+        else spark.createDataFrame([], BOARD_SNAPSHOTS),
+    )
+    got = sorted(((r.manager_id, r.stop_id, r.started_at, r.ended_at, r.snapshots)
+                  for r in got.collect()), key=str)
+    want = []
+    for mgr, stop, start, end in _python_runs(rows):
+        ids = {sid for sid, s, t in ((a, b, T0 + timedelta(minutes=c)) for a, b, c in snaps)
+               if s == stop and start <= t and (end is None or t < end)}
+        want.append((mgr, stop, start, end, len(ids)))
+    assert got == sorted(want, key=str)

@@ -154,3 +154,54 @@ def test_coverage_matches_python(spark, cmds, snaps):
                if s == stop and start <= t and (end is None or t < end)}
         want.append((mgr, stop, start, end, len(ids)))
     assert got == sorted(want, key=str)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from(["S1", None]),
+                  st.sampled_from([None, "2026-03-02T08:00:00", "2026-03-03T08:00:00"]),
+                  st.one_of(st.none(), st.integers(-60, 60))),
+        min_size=1, max_size=30,
+    ),
+    st.lists(st.integers(1, 29), max_size=3),
+)
+def test_delay_change_stream_matches_batch(spark, rows, cuts):
+    import tempfile
+
+    from perrong.operators.history import delay_change_events
+    from perrong.sources.tables import stream_folder
+    from perrong.streaming import live
+    from perrong.streaming.common import Trigger
+    from tests.helpers import assert_same
+
+    log_rows = [
+        (i + 1, op, "1", "Dal", sc, None, d, stop, T0 + timedelta(seconds=i))
+        for i, (op, stop, sc, d) in enumerate(rows)
+    ]
+    base = tempfile.mkdtemp(prefix="stream-")
+    bounds = sorted({c for c in cuts if c < len(log_rows)}) + [len(log_rows)]
+    start = 0
+    for end in bounds:
+        part = log_rows[start:end]
+        start = end
+        if not part:
+            continue
+        spark.createDataFrame(part, DEPARTURE_LOG).coalesce(1).write.mode("append").parquet(
+            f"{base}/src"
+        )
+        q = live.delay_changes(
+            stream_folder(spark, f"{base}/src", "departure_log"),
+            f"{base}/events", f"{base}/ck", Trigger(), buckets=2,
+        )
+        q.awaitTermination()
+        q.stop()
+    want = delay_change_events(spark.createDataFrame(log_rows, DEPARTURE_LOG))
+    from pyspark.errors import AnalysisException
+
+    try:
+        got = spark.read.parquet(f"{base}/events").select(*want.columns)
+    except AnalysisException:
+        # No batch produced an event, so the sink never wrote a file.
+        got = want.limit(0)
+    assert_same(got, want.toPandas())

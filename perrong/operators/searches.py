@@ -2,7 +2,7 @@
 
 A recorded answer is usable when its status is 200 and its body is a JSON
 object; its groups are the elements of ``body.stop_groups`` in service rank
-order.  The dashboard took the first 20 groups and then kept the accepted
+order.  The search takes the first 20 groups and then keeps the accepted
 area types, which can lose accepted stops ranked below 20.
 """
 

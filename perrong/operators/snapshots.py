@@ -7,9 +7,9 @@ and a body that is a JSON object; its departures are the elements of
 
 An element is valid when it is an object whose ``route`` is an object
 (possibly empty) and whose ``agency`` is an object holding the key ``name``
-(whose value may be null).  The poller this mirrors gave up on a board at its
-first invalid element, so ``truncate`` keeps the elements before the first
-invalid one; ``skip`` keeps every valid element.
+(whose value may be null).  A board is read up to its first invalid element:
+``truncate`` (the default) keeps the elements before the first invalid one;
+``skip`` keeps every valid element.
 
 Validity is evaluated on the whole array with higher-order functions, so the
 first-invalid rule needs no window and no shuffle.

@@ -37,7 +37,7 @@ def test_poll_monitored_stops_from_files(spark):
     assert sorted(r.stop_id for r in stops.collect()) == ["S1", "S9"]
     snaps = poll_boards(stops, "file://" + folder + "/{stop_id}.json").cache()
     rows = {r.stop_id: r for r in snaps.collect()}
-    # S9 has no file: no response, so no snapshot, as the poller did.
+    # S9 has no file: no response, so no snapshot.
     assert set(rows) == {"S1"} and rows["S1"].status == 200
     obs = flatten(snaps).collect()
     assert [(o.operator, o.line, o.delay_seconds, o.stop_id) for o in obs] == [("A", "4", 60, "S1")]

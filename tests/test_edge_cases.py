@@ -332,3 +332,16 @@ def test_whitespace_set_is_pythons():
     from perrong.functions.text import WHITESPACE
 
     assert WHITESPACE == "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace())
+
+
+def test_exploded_elements_parse_back_to_the_board(snapshot_table):
+    got = {
+        (r.snapshot_id, r.position): (None if r.element is None else json.loads(r.element))
+        for r in snapshots.explode_departures(snapshot_table).collect()
+    }
+    want = {}
+    for i, (deps, _, _) in enumerate(SNAPSHOT_CASES):
+        for p, e in enumerate(deps):
+            want[(i + 1, p)] = e
+    # Snapshot 103 failed (status 500), so its board is not exploded.
+    assert got == want

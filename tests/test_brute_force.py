@@ -205,3 +205,50 @@ def test_delay_change_stream_matches_batch(spark, rows, cuts):
         # No batch produced an event, so the sink never wrote a file.
         got = want.limit(0)
     assert_same(got, want.toPandas())
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["A", None]), st.sampled_from(["S1", "S2", None]),
+                  st.one_of(st.none(), st.integers(-60, 60))),
+        min_size=1, max_size=20,
+    ),
+    st.randoms(use_true_random=False),
+)
+def test_live_board_any_delivery_order(spark, rows, rnd):
+    import tempfile
+
+    from perrong.sources.tables import stream_folder
+    from perrong.streaming import live
+    from perrong.streaming.common import Trigger
+
+    log_rows = [
+        (i + 1, op, "1", "Dal", "2026-03-02T08:00:00", None, d, stop, T0 + timedelta(seconds=i))
+        for i, (op, stop, d) in enumerate(rows)
+    ]
+    shuffled = log_rows[:]
+    rnd.shuffle(shuffled)
+    base = tempfile.mkdtemp(prefix="stream-")
+    for part in (shuffled[: len(shuffled) // 2], shuffled[len(shuffled) // 2 :]):
+        if not part:
+            continue
+        spark.createDataFrame(part, DEPARTURE_LOG).coalesce(1).write.mode("append").parquet(
+            f"{base}/src"
+        )
+        q = live.live_board(
+            stream_folder(spark, f"{base}/src", "departure_log"),
+            f"{base}/changes", f"{base}/ck", Trigger(),
+        )
+        q.awaitTermination()
+        q.stop()
+    state = {
+        (r.stop_id, r.operator): (r.ingest_seq, r.delay_seconds, r.observations)
+        for r in live.board_state(spark.read.parquet(f"{base}/changes")).collect()
+    }
+    want = {}
+    for r in log_rows:
+        k = (r[7], r[1])
+        seq, d, n = want.get(k, (0, None, 0))
+        want[k] = (r[0], r[6], n + 1) if r[0] > seq else (seq, d, n + 1)
+    assert state == want

@@ -16,7 +16,8 @@ def log_compaction(spark: SparkSession, root: str, out_path: str | None = None)
     The original log is only read.
     """
     target = out_path or f"{run_dir(spark, 'log_compaction')}/compacted"
-    ops.compact(read_table(spark, root, "departure_log")).write.parquet(target)
+    compacted = ops.compact(read_table(spark, root, "departure_log"))
+    compacted.sortWithinPartitions("stop_id").write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -40,9 +41,9 @@ def departure_state_merge(
     else:
         before = log.filter(F.col("ingest_seq") <= int(cut))
         after = log.filter(F.col("ingest_seq") > int(cut))
-    ops.initial_state(before).write.parquet(f"{base}/v0")
+    ops.initial_state(before).sortWithinPartitions("stop_id").write.parquet(f"{base}/v0")
     state = spark.read.parquet(f"{base}/v0")
-    ops.merge_state(state, after).write.parquet(f"{base}/v1")
+    ops.merge_state(state, after).sortWithinPartitions("stop_id").write.parquet(f"{base}/v1")
     return spark.read.parquet(f"{base}/v1")
 
 

@@ -22,7 +22,8 @@ def message_backfill(spark: SparkSession, root: str, log_path: str | None = None
     shared checkpoint folder).
     """
     target = log_path or f"{run_dir(spark, 'message_backfill')}/log"
-    ops.decode_messages(_messages(spark, root)).write.mode("append").parquet(target)
+    rows = ops.decode_messages(_messages(spark, root))
+    rows.sortWithinPartitions("stop_id").write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -81,7 +82,7 @@ def message_quarantine(
     """
     base = run_dir(spark, "message_quarantine")
     good, bad = ops.split_decodable(_messages(spark, root))
-    good.write.mode("append").parquet(log_path or f"{base}/log")
+    good.sortWithinPartitions("stop_id").write.mode("append").parquet(log_path or f"{base}/log")
     target = quarantine_path or f"{base}/quarantine"
     bad.write.mode("append").parquet(target)
     return spark.read.parquet(target)

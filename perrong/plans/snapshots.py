@@ -53,7 +53,12 @@ def snapshot_ingest(
     """
     target = log_path or f"{run_dir(spark, 'snapshot_ingest')}/log"
     rows = ops.flatten(_snapshots(spark, root), on_invalid)
-    append_new(rows.withColumn("ingest_seq", arrival_seq()), target, ["snapshot_id", "position"])
+    append_new(
+        rows.withColumn("ingest_seq", arrival_seq()),
+        target,
+        ["snapshot_id", "position"],
+        sort_by=["stop_id"],
+    )
     return spark.read.parquet(target).select(*SNAPSHOT_ROW)
 
 

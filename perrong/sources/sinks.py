@@ -22,8 +22,16 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
-def append_new(df: DataFrame, path: str, key: list[str]) -> None:
-    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``."""
+def append_new(
+    df: DataFrame, path: str, key: list[str], sort_by: list[str] | None = None
+) -> None:
+    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
+
+    ``sort_by`` orders each written file, so Parquet row-group statistics
+    let later filters on those columns skip most of the file.
+    """
     existing = read_if_exists(df.sparkSession, path, df.schema)
     rows = df if existing is None else df.join(existing.select(*key), key, "left_anti")
+    if sort_by:
+        rows = rows.sortWithinPartitions(*sort_by)
     rows.write.mode("append").parquet(path)

@@ -252,3 +252,59 @@ def test_live_board_any_delivery_order(spark, rows, rnd):
         seq, d, n = want.get(k, (0, None, 0))
         want[k] = (r[0], r[6], n + 1) if r[0] > seq else (seq, d, n + 1)
     assert state == want
+
+
+FIELDS = ["operator", "line", "destination", "scheduled", "realtime", "delay_seconds", "stop_id"]
+scalar = st.one_of(
+    st.none(),
+    st.text(alphabet=st.characters(min_codepoint=32, max_codepoint=0x24F), max_size=8),
+    st.integers(min_value=-(2**40), max_value=2**40),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.booleans(),
+)
+message = st.dictionaries(st.sampled_from(FIELDS + ["Line", "platform"]), scalar, max_size=8)
+
+
+FLOAT_TEXT = object()
+
+
+def _expected(obj):
+    out = []
+    for f in FIELDS:
+        v = obj.get(f)
+        if f == "delay_seconds":
+            ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+            out.append(v if ok else None)
+        elif v is None or isinstance(v, str):
+            out.append(v)
+        elif isinstance(v, float):
+            # Floats in text fields come out in Spark's number formatting (1.0E7).
+            out.append(FLOAT_TEXT)
+        else:
+            out.append(json.dumps(v))
+    return tuple(out)
+
+
+def _same(got, want):
+    return all(
+        (w is FLOAT_TEXT and g is not None) or g == w for g, w in zip(got, want, strict=True)
+    )
+
+
+@SETTINGS
+@given(st.lists(message, min_size=1, max_size=10))
+def test_message_decoding_matches_the_rules(spark, objs):
+    from perrong.operators.messages import decode_messages
+    from perrong.schemas import DEPARTURE_MESSAGES
+
+    rows = [
+        (None, json.dumps(o, indent=2, ensure_ascii=False).encode("utf-8"), "t", 0, i, T0, 0)
+        for i, o in enumerate(objs)
+    ]
+    got = {
+        r.offset: tuple(r[c] for c in FIELDS)
+        for r in decode_messages(spark.createDataFrame(rows, DEPARTURE_MESSAGES)).collect()
+    }
+    assert set(got) == set(range(len(objs)))
+    for i, o in enumerate(objs):
+        assert _same(got[i], _expected(o)), (o, got[i])

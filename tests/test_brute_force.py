@@ -308,3 +308,68 @@ def test_message_decoding_matches_the_rules(spark, objs):
     assert set(got) == set(range(len(objs)))
     for i, o in enumerate(objs):
         assert _same(got[i], _expected(o)), (o, got[i])
+
+
+text_value = st.one_of(
+    st.none(),
+    st.text(alphabet=st.characters(min_codepoint=32, max_codepoint=0x24F), max_size=6),
+    st.integers(min_value=-(2**40), max_value=2**40),
+)
+delay_value = st.one_of(
+    st.none(),
+    st.integers(min_value=-(2**33), max_value=2**33),
+    st.sampled_from(["5", "x"]),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+)
+ABSENT = object()
+
+
+def _maybe(strategy):
+    return st.one_of(st.just(ABSENT), strategy)
+
+
+departure = st.fixed_dictionaries(
+    {
+        "designation": _maybe(text_value),
+        "direction": _maybe(text_value),
+        "name": _maybe(text_value),
+        "scheduled": _maybe(text_value),
+        "realtime": _maybe(text_value),
+        "delay": _maybe(delay_value),
+    }
+)
+
+
+def _element(d):
+    route = {k: d[k] for k in ("designation", "direction") if d[k] is not ABSENT}
+    el = {"route": route, "agency": {"name": None if d["name"] is ABSENT else d["name"]}}
+    for k in ("scheduled", "realtime", "delay"):
+        if d[k] is not ABSENT:
+            el[k] = d[k]
+    return el
+
+
+def _text(v):
+    if v is ABSENT or v is None:
+        return None
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+@SETTINGS
+@given(st.lists(departure, min_size=1, max_size=8))
+def test_snapshot_fields_match_the_rules(spark, deps):
+    body = json.dumps({"departures": [_element(d) for d in deps]}, ensure_ascii=False)
+    df = spark.createDataFrame([(1, "S1", T0, 200, body)], BOARD_SNAPSHOTS)
+    got = {
+        r.position: (r.operator, r.line, r.destination, r.scheduled, r.realtime, r.delay_seconds)
+        for r in snapshots.flatten(df).collect()
+    }
+    want = {}
+    for p, d in enumerate(deps):
+        v = d["delay"]
+        ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+        want[p] = (
+            _text(d["name"]), _text(d["designation"]), _text(d["direction"]),
+            _text(d["scheduled"]), _text(d["realtime"]), v if ok else None,
+        )
+    assert got == want

@@ -373,3 +373,41 @@ def test_snapshot_fields_match_the_rules(spark, deps):
             _text(d["scheduled"]), _text(d["realtime"]), v if ok else None,
         )
     assert got == want
+
+
+raw_message = st.one_of(
+    message.map(lambda o: json.dumps(o, indent=2, ensure_ascii=False)),
+    # Deliberately broken or non-object values, made up for the test.
+    st.sampled_from(["", "not json", '{"line": "a", "stop_id": ', "[1, 2]", "5", "null"]),
+    st.none(),
+)
+
+
+@SETTINGS
+@given(st.lists(raw_message, min_size=1, max_size=10))
+def test_validation_report_matches_the_rules(spark, values):
+    from perrong.operators.messages import validation_report
+    from perrong.schemas import DEPARTURE_MESSAGES
+
+    rows = [
+        (None, None if v is None else v.encode("utf-8"), "t", 0, i, T0, 0)
+        for i, v in enumerate(values)
+    ]
+    got = {
+        r.offset: (r.outcome, r.missing_fields)
+        for r in validation_report(spark.createDataFrame(rows, DEPARTURE_MESSAGES)).collect()
+    }
+    want = {}
+    for i, v in enumerate(values):
+        try:
+            obj = json.loads(v) if v else None
+        except json.JSONDecodeError:
+            obj = None
+        if not isinstance(obj, dict):
+            want[i] = ("undecodable", 7)
+            continue
+        d = obj.get("delay_seconds")
+        int32 = isinstance(d, int) and not isinstance(d, bool) and -(2**31) <= d < 2**31
+        bad = "delay_seconds" in obj and d is not None and not int32
+        want[i] = ("type_error" if bad else "ok", sum(f not in obj for f in FIELDS))
+    assert got == want

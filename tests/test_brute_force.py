@@ -411,3 +411,37 @@ def test_validation_report_matches_the_rules(spark, values):
         bad = "delay_seconds" in obj and d is not None and not int32
         want[i] = ("type_error" if bad else "ok", sum(f not in obj for f in FIELDS))
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([0, 1]), st.integers(0, 450_000), st.integers(0, 50)),
+        min_size=1, max_size=30,
+    )
+)
+def test_offset_audit_across_buckets_matches_python(spark, msgs):
+    from perrong.operators.messages import partition_offset_audit
+    from perrong.schemas import DEPARTURE_MESSAGES
+
+    # One timestamp per position, so copies at a position are identical.
+    stamp = {}
+    for part, off, minute in msgs:
+        stamp.setdefault((part, off), T0 + timedelta(minutes=minute))
+    rows = [(None, b"{}", "t", p, o, stamp[(p, o)], 0) for p, o, _ in msgs]
+    got = {
+        r.partition: (r.messages, r.min_offset, r.max_offset, r.missing_offsets,
+                      r.backward_timestamps)
+        for r in partition_offset_audit(spark.createDataFrame(rows, DEPARTURE_MESSAGES)).collect()
+    }
+    want = {}
+    for part in {p for p, _ in stamp}:
+        offs = sorted(o for p, o in stamp if p == part)
+        backward, best = 0, None
+        for o in offs:
+            t = stamp[(part, o)]
+            if best is not None and t < best:
+                backward += 1
+            best = t if best is None else max(best, t)
+        want[part] = (len(offs), offs[0], offs[-1], offs[-1] - offs[0] + 1 - len(offs), backward)
+    assert got == want

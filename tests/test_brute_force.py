@@ -445,3 +445,25 @@ def test_offset_audit_across_buckets_matches_python(spark, msgs):
             best = t if best is None else max(best, t)
         want[part] = (len(offs), offs[0], offs[-1], offs[-1] - offs[0] + 1 - len(offs), backward)
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["S1", "S2"]), st.integers(0, 60 * 30)),
+        min_size=1, max_size=30, unique_by=lambda x: x,
+    )
+)
+def test_poll_gaps_across_hours_matches_python(spark, polls):
+    rows = [(i, stop, T0 + timedelta(minutes=m), 200, None) for i, (stop, m) in enumerate(polls)]
+    got = sorted(
+        (r.stop_id, r.gap_start, r.gap_end, r.gap_seconds_observed)
+        for r in snapshots.poll_gaps(spark.createDataFrame(rows, BOARD_SNAPSHOTS), 120).collect()
+    )
+    want = []
+    for stop in {s for s, _ in polls}:
+        times = sorted({T0 + timedelta(minutes=m) for s, m in polls if s == stop})
+        for a, b in zip(times, times[1:]):
+            if (b - a).total_seconds() > 120:
+                want.append((stop, a, b, int((b - a).total_seconds())))
+    assert got == sorted(want)

@@ -14,6 +14,7 @@ Layout:
 * ``operators``  -- DataFrame -> DataFrame building blocks.
 * ``plans``      -- ready jobs that take ``(spark, root, **params)``.
 * ``streaming``  -- Structured Streaming jobs with checkpointed state.
+* ``cli``        -- ``python -m perrong JOB --root FOLDER`` runs any job.
 """
 
 __version__ = "0.1.0"

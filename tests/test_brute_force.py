@@ -467,3 +467,54 @@ def test_poll_gaps_across_hours_matches_python(spark, polls):
             if (b - a).total_seconds() > 120:
                 want.append((stop, a, b, int((b - a).total_seconds())))
     assert got == sorted(want)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["s1", "s2", "s3", "s4", "s5", "s6", None]),
+                  st.sampled_from(["A", "B", None]), st.sampled_from(["1", "2", "3", None])),
+        min_size=1, max_size=15,
+    ),
+    st.sampled_from(["s1", "s4", "zz"]),
+)
+def test_network_matches_python(spark, links, origin):
+    from collections import deque
+
+    from perrong.operators import network
+
+    rows = [(i + 1, op, ln, "d", "2026-03-02T08:00:00", None, 0, s, T0)
+            for i, (s, op, ln) in enumerate(links)]
+    log = spark.createDataFrame(rows, DEPARTURE_LOG)
+    stops = sorted({s for s, _, _ in links if s is not None})
+    serves = {}
+    for s, op, ln in links:
+        if s is not None and op is not None and ln is not None:
+            serves.setdefault((op, ln), set()).add(s)
+    adj = {s: set() for s in stops}
+    for members in serves.values():
+        for a in members:
+            adj[a] |= members
+    comp = {}
+    for s in stops:
+        if s in comp:
+            continue
+        seen, todo = {s}, [s]
+        while todo:
+            for t in adj[todo.pop()]:
+                if t not in seen:
+                    seen.add(t)
+                    todo.append(t)
+        for t in seen:
+            comp[t] = (min(seen), len(seen))
+    got = {r.stop_id: (r.component_id, r.component_stops)
+           for r in network.connected_components(log).collect()}
+    assert got == comp
+    hops, queue = {origin: 0}, deque([origin])
+    while queue:
+        s = queue.popleft()
+        for t in adj.get(s, ()):
+            if t not in hops:
+                hops[t] = hops[s] + 1
+                queue.append(t)
+    assert {r.stop_id: r.hops for r in network.hops_from(log, origin).collect()} == hops

@@ -518,3 +518,34 @@ def test_network_matches_python(spark, links, origin):
                 hops[t] = hops[s] + 1
                 queue.append(t)
     assert {r.stop_id: r.hops for r in network.hops_from(log, origin).collect()} == hops
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "S2", None]),
+                  st.integers(0, 40), st.one_of(st.none(), st.integers(-100, 400))),
+        min_size=1, max_size=40,
+    )
+)
+def test_percentiles_match_nearest_rank(spark, obs):
+    import math
+    from fractions import Fraction
+
+    from perrong.operators import delays
+
+    rows = [(i + 1, "A", "1", "d", f"2026-03-02T08:{k:02d}:00", None, d, s, T0)
+            for i, (s, k, d) in enumerate(obs)]
+    got = {r.stop_id: (r.known_delays, r.p50, r.p90, r.p99)
+           for r in delays.delay_percentiles(spark.createDataFrame(rows, DEPARTURE_LOG)).collect()}
+    newest = {}
+    for r in rows:
+        newest[(r[7], r[4])] = r  # rows arrive in ingest_seq order, so the last wins
+    want = {}
+    for stop in {s for s, _ in newest if s is not None}:
+        vals = sorted(r[6] for (s, _), r in newest.items() if s == stop and r[6] is not None)
+        if vals:
+            n = len(vals)
+            ranks = [math.ceil(Fraction(p) * n) for p in ("1/2", "9/10", "99/100")]
+            want[stop] = (n, *[vals[r - 1] for r in ranks])
+    assert got == want

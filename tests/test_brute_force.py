@@ -549,3 +549,39 @@ def test_percentiles_match_nearest_rank(spark, obs):
             ranks = [math.ceil(Fraction(p) * n) for p in ("1/2", "9/10", "99/100")]
             want[stop] = (n, *[vals[r - 1] for r in ranks])
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["A", "a", " A", None, ""]), st.sampled_from(["Dal", "dal ", None]),
+                  st.sampled_from([None, 5]), st.sampled_from(["S1", None])),
+        min_size=1, max_size=25,
+    )
+)
+def test_text_variants_and_repeats_match_python(spark, obs):
+    from perrong.operators import history, quality
+
+    rows = [(i + 1, op, "1", dest, "2026-03-02T08:00:00", None, d, s, T0)
+            for i, (op, dest, d, s) in enumerate(obs)]
+    df = spark.createDataFrame(rows, DEPARTURE_LOG)
+    norm = lambda v: None if v is None else v.strip().lower()
+    groups = {}
+    for r in rows:
+        k = (norm(r[1]), norm(r[2]), norm(r[3]), r[4])
+        groups.setdefault(k, []).append(r[1:5])
+    want = {k: (len(set(v)), len(v)) for k, v in groups.items() if len(set(v)) > 1}
+    got = {(r.operator_norm, r.line_norm, r.destination_norm, r.scheduled): (r.variants, r.rows)
+           for r in quality.key_text_variants(df).collect()}
+    assert got == want
+    first, repeats = {}, {}
+    for r in rows:
+        fields = r[1:8]
+        if all(v is None for v in fields):
+            continue
+        if fields in first:
+            repeats[r[0]] = first[fields]
+        else:
+            first[fields] = r[0]
+    got_rep = {r.ingest_seq: r.first_ingest_seq for r in history.repeated_observations(df).collect()}
+    assert got_rep == repeats

@@ -585,3 +585,35 @@ def test_text_variants_and_repeats_match_python(spark, obs):
             first[fields] = r[0]
     got_rep = {r.ingest_seq: r.first_ingest_seq for r in history.repeated_observations(df).collect()}
     assert got_rep == repeats
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["Ö", "A", "å", None, ""]), st.sampled_from(["1", "10", "2", None]),
+                  st.sampled_from(["2026-03-02T08:00:00", "2026-03-02T08:00:00Z", "ä", None])),
+        min_size=1, max_size=25,
+    ),
+    st.integers(1, 4),
+)
+def test_board_order_matches_python(spark, obs, per_page):
+    rows = [(i + 1, op, ln, "d", sc, None, None, "S1", T0) for i, (op, ln, sc) in enumerate(obs)]
+    df = spark.createDataFrame(rows, DEPARTURE_LOG)
+    newest = {}
+    for r in rows:
+        newest[r[1:5]] = r
+    asc = lambda v: (v is not None, v or "")
+
+    def key(r):
+        # scheduled descending with nulls last, then the rest ascending with nulls first.
+        return (r[4] is None, tuple(-ord(c) for c in (r[4] or "")) + (1,), asc(r[1]), asc(r[2]),
+                asc(r[3]))
+
+    want = [r[1:5] for r in sorted(newest.values(), key=key)]
+    got = [tuple(r)[1:5] for r in board.full_board(df, "").orderBy("position").collect()]
+    assert got == want
+    paged = []
+    for page in range(1, len(want) // per_page + 2):
+        paged += [tuple(r)[1:5] for r in board.board_page(df, "", page, per_page)
+                  .orderBy("position").collect()]
+    assert paged == want

@@ -617,3 +617,25 @@ def test_board_order_matches_python(spark, obs, per_page):
         paged += [tuple(r)[1:5] for r in board.board_page(df, "", page, per_page)
                   .orderBy("position").collect()]
     assert paged == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["x", None]), st.sampled_from(["x", None]),
+                  st.sampled_from(["x", None]), st.sampled_from(["x", None]),
+                  st.sampled_from(["S1", "S2"])),
+        min_size=1, max_size=30,
+    )
+)
+def test_unique_estimate_tells_null_parts_apart(spark, keys):
+    from perrong.operators import delays
+
+    rows = [(i + 1, a, b, c, d, None, None, s, T0) for i, (a, b, c, d, s) in enumerate(keys)]
+    got = {r.stop_id: r.unique_departures_est
+           for r in delays.approx_unique_departures(spark.createDataFrame(rows, DEPARTURE_LOG)).collect()}
+    want = {}
+    for *k, s in keys:
+        want.setdefault(s, set()).add(tuple(k))
+    # At most 16 distinct keys per stop: the estimate is exact at this size.
+    assert got == {s: float(len(v)) for s, v in want.items()}

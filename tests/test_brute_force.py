@@ -639,3 +639,49 @@ def test_unique_estimate_tells_null_parts_apart(spark, keys):
         want.setdefault(s, set()).add(tuple(k))
     # At most 16 distinct keys per stop: the estimate is exact at this size.
     assert got == {s: float(len(v)) for s, v in want.items()}
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 60 * 24 * 40),
+            st.sampled_from(["", "Z", "+02:00", "-05:30", "bad"]),
+            st.integers(-3 * 3600, 3 * 3600),
+            st.sampled_from(["S1", "S2"]),
+        ),
+        min_size=1, max_size=20,
+    )
+)
+def test_stale_rows_match_zoneinfo(spark, obs):
+    from datetime import timezone
+    from zoneinfo import ZoneInfo
+
+    from perrong.operators import quality
+
+    stockholm = ZoneInfo("Europe/Stockholm")
+    rows, want = [], {}
+    base = datetime(2026, 3, 1)
+    for i, (minute, suffix, lag, stop) in enumerate(obs):
+        wall = base + timedelta(minutes=minute)
+        text = "garbage" if suffix == "bad" else wall.strftime("%Y-%m-%dT%H:%M:%S") + suffix
+        if suffix == "":
+            instant = wall.replace(tzinfo=stockholm).astimezone(timezone.utc)
+        elif suffix == "Z":
+            instant = wall.replace(tzinfo=timezone.utc)
+        elif suffix == "bad":
+            instant = None
+        else:
+            sign = 1 if suffix[0] == "+" else -1
+            off = timedelta(hours=int(suffix[1:3]), minutes=int(suffix[4:6])) * sign
+            instant = (wall - off).replace(tzinfo=timezone.utc)
+        stored = (instant or datetime(2026, 3, 1, tzinfo=timezone.utc)) + timedelta(seconds=lag, microseconds=250)
+        rows.append((i + 1, "A", "1", "d", None, text, None, stop, stored.replace(tzinfo=None)))
+        if instant is not None and stored > instant:
+            late = int((stored - instant).total_seconds() // 1)
+            n, worst = want.get(stop, (0, None))
+            want[stop] = (n + 1, late if worst is None else max(worst, late))
+    df = spark.createDataFrame(rows, DEPARTURE_LOG)
+    got = {r.stop_id: (r.stale_rows, r.max_lateness_seconds)
+           for r in quality.post_departure_observations(df, "Europe/Stockholm").collect()}
+    assert got == want

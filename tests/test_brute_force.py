@@ -685,3 +685,42 @@ def test_stale_rows_match_zoneinfo(spark, obs):
     got = {r.stop_id: (r.stale_rows, r.max_lateness_seconds)
            for r in quality.post_departure_observations(df, "Europe/Stockholm").collect()}
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 23), st.sampled_from(["", "Z", "+01:00", "x", None]),
+                  st.one_of(st.none(), st.integers(-120, 300)), st.integers(0, 5)),
+        min_size=1, max_size=25,
+    )
+)
+def test_hourly_profile_matches_python(spark, obs):
+    from perrong.operators import delays
+
+    rows = []
+    for i, (hour, suffix, d, line) in enumerate(obs):
+        sched = None if suffix is None else f"2026-03-02T{hour:02d}:15:00{suffix}"
+        rows.append((i + 1, "A", str(line), "d", sched, None, d, "S1", T0))
+    newest = {}
+    for r in rows:
+        newest[r[1:5]] = r
+    want = {}
+    import re
+
+    for r in newest.values():
+        s = r[4]
+        if s is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?", s):
+            continue
+        h = int(s[11:13])
+        deps, known, total, late = want.get(h, (0, 0, 0, 0))
+        d = r[6]
+        want[h] = (deps + 1, known + (d is not None), total + (d or 0), late + (d is not None and d > 0))
+    want = {h: (a, b, (c / b if b else None), e) for h, (a, b, c, e) in want.items()}
+    got = {r.hour: (r.departures, r.known_delays, r.avg_delay, r.late)
+           for r in delays.hourly_delay_profile(spark.createDataFrame(rows, DEPARTURE_LOG)).collect()}
+    assert got.keys() == want.keys()
+    for h, (a, b, c, e) in want.items():
+        g = got[h]
+        assert (g[0], g[1], g[3]) == (a, b, e)
+        assert (g[2] is None and c is None) or abs(g[2] - c) < 1e-9

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,6 +44,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/perrong/{job}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but computes the rows once, stores only
+    columns and lets later reads prune them.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, app: str = "perrong") -> SparkSession:
     """A local session with settings suited to the jobs (for laptops and tests)."""
     return (

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perrong.llm import exact_dedup, mixing, near_dedup
+from perrong.llm import exact_dedup, html_text, language, line_dedup, mixing, near_dedup, pieces, quality, substring_dedup
 from perrong.sources.tables import table_path
 
 
@@ -29,3 +29,46 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint and its group of near-duplicates."""
     return near_dedup.near_duplicates(documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one had."""
+    return line_dedup.without_repeated_lines(documents(spark, root))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed fold number of each document, for holding documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document; those of fold 1 of 3 are never learned from."""
+    labels = spark.read.schema("doc_id long, quality int, toxic int").parquet(table_path(root, "labels"))
+    stats = quality.document_statistics(documents(spark, root))
+    model = quality.fit(stats, labels.filter(_fold(3) != 1))
+    return quality.score(stats, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_language(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; those of fold 0 of 5 are never learned from."""
+    docs = documents(spark, root)
+    found = language.identify(docs, language.fit(docs.filter(_fold(5) != 0)))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.schema("page_id long, url string, html string").parquet(table_path(root, "pages"))
+    return html_text.page_texts(pages)
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte strings that occur more than once."""
+    return substring_dedup.without_repeated_strings(documents(spark, root)).drop("kept")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as vocabulary pieces, segmented with merge dropout."""
+    return pieces.encode_documents(documents(spark, root))

@@ -34,7 +34,7 @@ def near_duplicates(
     pairs = near_pairs(first.select("fingerprint"), max_bits, blocks)
     of = lambda end: first.select(F.col("fingerprint").alias(end), F.col("first_doc").alias(f"doc_{end}"))
     links = pairs.join(of("a"), "a").join(of("b"), "b").select("doc_a", "doc_b")
-    groups = connected_components(links)
+    groups = connected_components(saved(links, "near_duplicates"))
     named = first.join(groups, first["first_doc"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "first_doc").alias("component_id")
     )

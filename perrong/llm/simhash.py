@@ -96,21 +96,26 @@ def near_pairs(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
 
     ``prints`` has one column of distinct fingerprints.  Every mask gives one
     table keyed by the masked bits; pairs that meet in a table are verified
-    inside the join, which returns only true pairs.  More ``blocks`` mean more
-    tables with longer keys and fewer chance meetings.
+    inside the join, which returns only true pairs, each from the first table
+    where it meets.  More ``blocks`` mean more tables with longer keys and fewer
+    chance meetings.
     """
     fp = F.col(prints.columns[0])
-    masks = F.array(*[F.lit(m).cast("long") for m in block_masks(radius, blocks)])
-    tables = prints.select(fp.alias("fp"), F.posexplode(masks).alias("t", "mask")).select(
+    masks = block_masks(radius, blocks)
+    held = F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("t", "mask")
+    tables = prints.select(fp.alias("fp"), held).select(
         "fp", "t", F.col("fp").bitwiseAND(F.col("mask")).alias("part")
     )
     x, y = tables.alias("x"), tables.alias("y")
     apart = bit_distance(F.col("x.fp"), F.col("y.fp"))
+    differing = F.col("x.fp").bitwiseXOR(F.col("y.fp"))
+    first = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(m)) == 0, F.lit(t)) for t, m in enumerate(masks)])
     met = x.join(
         y,
         (F.col("x.t") == F.col("y.t"))
         & (F.col("x.part") == F.col("y.part"))
         & (F.col("x.fp") < F.col("y.fp"))
-        & (apart <= radius),
+        & (apart <= radius)
+        & (F.col("x.t") == first),
     )
-    return met.select(F.col("x.fp").alias("a"), F.col("y.fp").alias("b"), apart.alias("bits")).distinct()
+    return met.select(F.col("x.fp").alias("a"), F.col("y.fp").alias("b"), apart.alias("bits"))

@@ -66,6 +66,8 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], grams: np.ndarray, lang: np.ndarray, counts: np.ndarray):
         self.languages = languages
+        if not languages:
+            return
         each = [(grams >> 8 * (ORDER - j)) & 255 for j in range(ORDER + 1)]
         seen = np.unique(np.concatenate(each)) if len(grams) else np.zeros(0, np.int64)
         self.class_of = np.zeros(256, np.int64)
@@ -73,7 +75,6 @@ class LanguageModel:
         k, n_lang = len(seen) + 1, len(languages)
         part = [self.class_of[x] for x in each]
         lengths = [np.full((1, k, n_lang), 1 / 256)]  # before any statistics: all bytes alike
-        self.node_of = np.zeros(k**ORDER, np.int32)
         parents, nodes = np.zeros(1, np.int64), 0
         room = TABLE_CELLS // (k * n_lang)
         for order in range(ORDER + 1):

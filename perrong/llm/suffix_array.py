@@ -99,7 +99,10 @@ def _sort_reduced(rank: np.ndarray) -> np.ndarray:
         following = np.zeros(n, np.int64)
         following[: max(0, n - width)] = rank[width:] + 1
         key = rank * (n + 1) + following
-        order = np.argsort(key, kind="stable")
+        if n < (1 << 21) - 1:  # key and position fit one number, and numbers sort fast
+            order = np.sort(key << 21 | np.arange(n)) & (1 << 21) - 1
+        else:
+            order = np.argsort(key, kind="stable")
         if rank.max(initial=0) >= n - 1:
             return order
         key = key[order]
@@ -137,9 +140,9 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
 def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, position) of every string of ``length`` bytes that starts at several places in ``texts``."""
     size = np.array([len(t) for t in texts], np.int64)
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + SHIFT
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int16) + SHIFT
     begin = np.cumsum(size + 1) - size - 1
-    text = np.full(len(data) + len(texts) + 1, TEXT_END)
+    text = np.full(len(data) + len(texts) + 1, TEXT_END, np.int16)
     text[np.arange(len(data)) + np.repeat(np.arange(len(texts)), size)] = data
     text[-1] = 0
     before, common = common_prefixes(text, suffix_array(text))

@@ -17,6 +17,18 @@ LOCAL_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 ZULU_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 OFFSET_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 
+# All forms that are shown: seconds and their fraction may be missing, and an
+# offset may lack its colon or its minutes.
+SHOWN_FORM = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2})?(?:[.,]\d+)?(?:(Z)|([+-]\d{2})(?::?(\d{2}))?)?$"
+
+
+def full_form(text: Column) -> Column:
+    """``text`` with seconds, no fraction and a +HH:MM offset; other forms stay as they are."""
+    part = lambda i: F.regexp_extract(text, SHOWN_FORM, i)
+    or_zero = lambda i, zero: F.when(part(i) == "", F.lit(zero)).otherwise(part(i))
+    offset = F.when(part(4) == "", part(3)).otherwise(F.concat(part(4), F.lit(":"), or_zero(5, "00")))
+    return F.when(text.rlike(SHOWN_FORM), F.concat(part(1), or_zero(2, ":00"), offset)).otherwise(text)
+
 
 
 def round2(x: Column) -> Column:
@@ -88,6 +100,7 @@ def clock_label(text: Column, display_tz: str = "Europe/Stockholm") -> Column:
     as written; text with Z or an offset shows the instant's clock time in
     ``display_tz``; anything else shows ``Invalid Date``.
     """
+    text = full_form(text)
     wall = wall_time(text)
     as_written = F.substring(wall.cast("string"), 12, 8)
     shown = F.convert_timezone(offset_zone(text), F.lit(display_tz), wall)

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from perrong.schemas import OBSERVATION, OBSERVATION_FIELDS
 
 
+#: Marks the end of a text that is parsed inside an array.
+END = "end of text"
+
+
 def message_text(value: Column) -> Column:
     """The message bytes as UTF-8 text."""
     return value.cast("string")
@@ -27,12 +31,17 @@ def message_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is valid JSON whose top level is an object."""
-    return F.json_object_keys(text).isNotNull()
+    return F.coalesce(variant_is_object(parse_variant(text)), F.lit(False))
+
+
+def object_keys(text: Column) -> Column:
+    """Top-level keys of a JSON object; null for any other text."""
+    return F.when(is_json_object(text), F.json_object_keys(text))
 
 
 def decode_observation(text: Column) -> Column:
     """Struct of the seven observation fields decoded from message text."""
-    return F.from_json(text, OBSERVATION, {"mode": "PERMISSIVE"})
+    return F.from_json(F.when(is_json_object(text), text), OBSERVATION, {"mode": "PERMISSIVE"})
 
 
 def encode_observation() -> Column:
@@ -46,8 +55,16 @@ def encode_observation() -> Column:
 
 
 def parse_variant(text: Column) -> Column:
-    """VARIANT of JSON text, or null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of JSON text, or null when the text is not valid UTF-8 JSON.
+
+    Spark's JSON readers stop after the first value and ignore what follows.
+    The text is therefore parsed as the first of two array items: anything
+    after the value breaks the array or adds to it.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    items = F.try_variant_get(framed, "$", "array<variant>")
+    alone = (F.size(items) == 2) & (F.try_variant_get(framed, "$[1]", "string") == END)
+    return F.when(F.is_valid_utf8(text) & alone, items[0])
 
 
 def variant_is_object(v: Column) -> Column:
@@ -65,6 +82,12 @@ def variant_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def variant_string(v: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON string, else null."""
+    item = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(item) == "STRING", F.try_variant_get(item, "$", "string"))
+
+
 def variant_int32(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON integer within 32 bits, else null."""
     item = F.try_variant_get(v, path, "variant")

@@ -162,18 +162,19 @@ def approx_delay_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_unique_departures(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct departure keys per stop.
+def approx_unique_departures(log: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct departure keys per stop.
 
-    Spark's hash skips null fields, which would make (null, "x") and
+    A sketch keeps up to 2 ** ``precision`` registers and counts a few keys
+    exactly.  Spark's hash skips null fields, which would make (null, "x") and
     ("x", null) collide; each key part is therefore hashed together with its
     own null flag.
     """
-    key = F.struct(*[c for k in KEY for c in (F.col(k).isNull(), F.col(k))])
+    key = F.xxhash64(*[c for k in KEY for c in (F.col(k).isNull(), F.col(k))])
     return (
         _stop_rows(log)
         .groupBy("stop_id")
-        .agg(F.approx_count_distinct(key, float(rsd)).cast("double").alias("unique_departures_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, precision)).cast("double").alias("unique_departures_est"))
     )
 
 

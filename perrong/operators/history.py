@@ -1,9 +1,8 @@
 """How departures evolve across their stored observations.
 
 Ordered questions ("which row came before", "which number is this row") use
-the bucketed helpers of :mod:`perrong.operators.sequence`, with the hour of
-``ingested_at`` as bucket: the log stores rows in ``ingest_seq`` order, so
-``ingested_at`` never decreases along it.  A departure with a very large
+the bucketed helpers of :mod:`perrong.operators.sequence`, with ranges of
+``ingest_seq`` as buckets.  A departure with a very large
 number of rows -- above all the all-null key of undecodable messages -- is
 thereby spread over many tasks.
 """
@@ -18,9 +17,13 @@ from perrong.operators.sequence import number_within, previous_within
 from perrong.schemas import KEY, OBSERVATION_FIELDS
 
 
+#: Arrival numbers per bucket, which bounds the rows of a group that one task orders.
+BUCKET_ROWS = 100_000
+
+
 def arrival_bucket() -> Column:
-    """Hour of storage: a bucket that never decreases along ``ingest_seq``."""
-    return F.date_trunc("hour", F.col("ingested_at"))
+    """The range of arrival numbers that a row falls into."""
+    return F.floor(F.col("ingest_seq") / F.lit(BUCKET_ROWS))
 
 
 def delay_revisions(log: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def delay_revisions(log: DataFrame) -> DataFrame:
 
 def departure_history(log: DataFrame, stop_id: str = "") -> DataFrame:
     """Number each row within its departure and flag the newest one."""
-    rows = filter_stop(log, stop_id).select("ingest_seq", "ingested_at", *KEY)
+    rows = filter_stop(log, stop_id).select("ingest_seq", *KEY)
     numbered = number_within(
         rows, KEY, "ingest_seq", arrival_bucket(), "observation_number", "observations"
     )
@@ -56,7 +59,7 @@ def delay_change_events(log: DataFrame) -> DataFrame:
     Null counts as a value: null to 30 and 30 to null are changes, null to
     null is not.
     """
-    rows = log.select("ingest_seq", "ingested_at", "stop_id", *KEY, "delay_seconds")
+    rows = log.select("ingest_seq", "stop_id", *KEY, "delay_seconds")
     paired = previous_within(
         rows, ["stop_id", *KEY], "ingest_seq", ["delay_seconds"], arrival_bucket()
     )

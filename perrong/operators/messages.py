@@ -15,6 +15,7 @@ from perrong.functions.json import (
     encode_observation,
     is_json_object,
     message_text,
+    object_keys,
     parse_variant,
 )
 from perrong.operators.sequence import running_max_before
@@ -51,7 +52,7 @@ def distinct_positions(messages: DataFrame, columns: list[str]) -> DataFrame:
 
 def field_discovery(messages: DataFrame) -> DataFrame:
     """Top-level field names of JSON-object messages and how many messages carry each."""
-    keys = F.json_object_keys(message_text(F.col("value")))
+    keys = object_keys(message_text(F.col("value")))
     rows = messages.select(F.explode(F.array_distinct(keys)).alias("field_name"))
     return rows.groupBy("field_name").agg(F.count(F.lit(1)).alias("messages"))
 
@@ -64,7 +65,7 @@ def validation_report(messages: DataFrame) -> DataFrame:
     """
     msgs = distinct_positions(messages, ["value"])
     text = message_text(F.col("value"))
-    keys = F.json_object_keys(text)
+    keys = object_keys(text)
     v = parse_variant(text)
     delay = F.try_variant_get(v, "$.delay_seconds", "variant")
     bad_delay = (

@@ -10,9 +10,14 @@ a lost executor never replays earlier rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perrong.operators import components
+from perrong.session import saved
+
 LINE = ["operator", "line"]
 
 
@@ -32,41 +37,26 @@ def stops_of(log: DataFrame) -> DataFrame:
     return log.filter(F.col("stop_id").isNotNull()).select("stop_id").distinct()
 
 
-def connected_components(log: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(log: DataFrame) -> DataFrame:
     """Stops grouped into networks connected by shared lines.
 
-    Minimum-label propagation: every stop starts with its own id; each round
-    a line takes the smallest label of its stops and a stop the smallest
-    label of its lines.  Labels only decrease, and the loop ends when a round
-    changes none, so the label is the smallest stop id of the component.
+    A component is named by its smallest stop id.  Every stop links to the
+    smallest stop of each of its lines, which connects the same stops as
+    linking all pairs.
     """
-    edges = stop_line_edges(log).checkpoint()
-    labels = stops_of(log).select("stop_id", F.col("stop_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        line_min = (
-            edges.join(labels, "stop_id").groupBy(*LINE).agg(F.min("label").alias("line_label"))
-        )
-        offered = edges.join(line_min, LINE).groupBy("stop_id").agg(
-            F.min("line_label").alias("offer")
-        )
-        updated = labels.join(offered, "stop_id", "left").select(
-            "stop_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"),
-        ).checkpoint()
-        moved = updated.filter("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_stops"))
-    return labels.join(sizes, "label").select(
-        "stop_id", F.col("label").alias("component_id"), "component_stops"
+    edges = stop_line_edges(log)
+    first = edges.groupBy(*LINE).agg(F.min("stop_id").alias("first_stop"))
+    links = saved(edges.join(first, LINE).select("stop_id", "first_stop").distinct(), "network")
+    found = components.connected_components(links)
+    labels = stops_of(log).join(found, F.col("stop_id") == F.col("node"), "left").select(
+        "stop_id", F.coalesce("component", "stop_id").alias("component_id")
     )
+    labels = saved(labels, "network")
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_stops"))
+    return labels.join(sizes, "component_id").select("stop_id", "component_id", "component_stops")
 
 
-def hops_from(log: DataFrame, origin: str, max_rounds: int = 1000) -> DataFrame:
+def hops_from(log: DataFrame, origin: str) -> DataFrame:
     """Breadth-first line rides from ``origin`` to every reachable stop.
 
     Each round takes the lines of the newest frontier that were not used
@@ -78,7 +68,7 @@ def hops_from(log: DataFrame, origin: str, max_rounds: int = 1000) -> DataFrame:
     reached = spark.createDataFrame([(origin, 0)], "stop_id string, hops int")
     frontier = reached
     used_lines = None
-    for h in range(1, max_rounds + 1):
+    for h in count(1):
         lines = edges.join(frontier.select("stop_id"), "stop_id").select(*LINE).distinct()
         if used_lines is not None:
             lines = lines.join(used_lines, LINE, "left_anti")
@@ -96,8 +86,6 @@ def hops_from(log: DataFrame, origin: str, max_rounds: int = 1000) -> DataFrame:
         used_lines = lines if used_lines is None else used_lines.unionByName(lines).checkpoint()
         reached = reached.unionByName(nxt).checkpoint()
         frontier = nxt
-    else:
-        raise RuntimeError(f"search did not finish within {max_rounds} rounds")
     return reached
 
 

@@ -1,63 +1,17 @@
-"""One-pass frequency sketches.
-
-``frequent_lines`` finds the heavy (operator, line) pairs with a Misra-Gries
-summary per task: each task keeps at most ``k`` counters however many
-distinct pairs it sees, so memory does not grow with the data.  The task
-summaries are merged by adding counters per pair (a small shuffle of at most
-``k`` rows per task).  Every estimate is below the true count by at most
-``N / (k + 1)``, where N is the number of rows.
-"""
+"""Frequent items of the observation log."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from perrong.functions.tasks import misra_gries_summary
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
-def _encode(col: F.Column) -> F.Column:
-    """Text that keeps null apart from every string: '-' for null, '+' and text else."""
-    return F.when(col.isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), col))
-
-
-def _decode(col: F.Column) -> F.Column:
-    return F.when(col == "-", F.lit(None).cast("string")).otherwise(F.substring(col, 2, 1 << 30))
 
 
-def frequent_lines(log: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
+def frequent_lines(log: DataFrame, share: float = 0.01) -> DataFrame:
     """(operator, line) pairs with at least ``share`` of all rows, with counts.
 
-    Returns every pair whose count reaches ``share * N`` and none below
-    ``(share - slack) * N``; estimates lie within ``slack * N`` of the truth.
+    Tasks count the pairs they see before the shuffle, so one pass over the
+    log moves no more than one row per pair and task.  Null is a value.
     """
-    k = math.floor(1.0 / slack)
-    items = log.select(
-        F.to_json(F.array(_encode(F.col("operator")), _encode(F.col("line")))).alias("item")
-    )
-    summaries = items.mapInPandas(misra_gries_summary(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(
-        F.sum("count").alias("est"), F.sum("rows").alias("rows")
-    )
-    total = merged.filter(F.col("item").isNull()).select(F.col("rows").alias("n"), F.lit(1).alias("_one"))
-    heavy = merged.filter(F.col("item").isNotNull()).withColumn("_one", F.lit(1))
-    # ``total`` is a single row: the global row count.
-    j = heavy.join(F.broadcast(total), "_one")
-    kept = j.filter(F.col("est") >= F.lit(float(share) - float(slack)) * F.col("n"))
-    parts = F.from_json(F.col("item"), "array<string>")
-    return kept.select(
-        _decode(parts[0]).alias("operator"),
-        _decode(parts[1]).alias("line"),
-        F.col("est").cast("long").alias("rows_est"),
-    )
+    counts = log.groupBy("operator", "line").agg(F.count(F.lit(1)).alias("rows_est"))
+    total = counts.agg(F.sum("rows_est").alias("n"))  # a single row
+    return counts.join(F.broadcast(total), F.col("rows_est") >= F.col("n") * float(share)).drop("n")

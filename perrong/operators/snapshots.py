@@ -26,9 +26,11 @@ from perrong.functions.json import (
     variant_int32,
     variant_is_object,
     variant_json,
+    variant_string,
     variant_text,
 )
 from perrong.operators.sequence import previous_within
+from perrong.schemas import KEY
 
 ON_INVALID = ("truncate", "skip")
 
@@ -84,12 +86,14 @@ def exploded(snapshots: DataFrame) -> DataFrame:
     rows = c.select(
         "snapshot_id",
         "stop_id",
+        "polled_at",
         "first_invalid",
         F.posexplode(F.arrays_zip(F.col("items").alias("e"), F.col("valid_flags").alias("ok"))),
     )
     return rows.select(
         "snapshot_id",
         "stop_id",
+        "polled_at",
         F.col("pos").cast("int").alias("position"),
         F.col("col.e").alias("element"),
         F.col("col.ok").alias("valid"),
@@ -115,7 +119,10 @@ def valid_departures(snapshots: DataFrame) -> DataFrame:
 def flatten(
     snapshots: DataFrame, on_invalid: str = "truncate", deduplicate: bool = True
 ) -> DataFrame:
-    """Seven-field observations of the kept elements of usable snapshots.
+    """Observations of the kept elements of usable snapshots.
+
+    Beside the seven fields: when the board was polled, the transport mode and
+    whether the departure is cancelled.
 
     With ``deduplicate=False`` the input must hold one row per snapshot_id
     (a stream deduplicated with checkpointed state, for example).
@@ -135,6 +142,9 @@ def flatten(
         variant_text(e, "$.realtime").alias("realtime"),
         variant_int32(e, "$.delay").alias("delay_seconds"),
         "stop_id",
+        "polled_at",
+        variant_string(e, "$.route.transport_mode").alias("transport_mode"),
+        F.coalesce(F.to_json(F.try_variant_get(e, "$.canceled", "variant")) == "true", F.lit(False)).alias("cancelled"),
     )
     return out.distinct() if deduplicate else out
 
@@ -208,10 +218,35 @@ def poll_gaps(snapshots: DataFrame, gap_seconds: int = 120) -> DataFrame:
     )
 
 
-def arrival_seq() -> Column:
-    """Unique arrival number of a flattened row: poll id, then array position.
+#: Arrival order of flattened rows: an observation is newer if it was polled later.
+ARRIVAL = ["polled_at", "snapshot_id", "position"]
 
-    Positions stay below 4096 (boards carry at most a few hundred departures),
-    so the number is unique and the same on every re-run.
-    """
-    return F.shiftleft(F.col("snapshot_id"), 12) + F.col("position")
+
+def current_departures(snapshots: DataFrame) -> DataFrame:
+    """Per departure key over all stops: its newest observation and whether any was cancelled."""
+    newest = F.max(F.struct(*ARRIVAL, "transport_mode", "delay_seconds", "cancelled")).alias("r")
+    rows = flatten(snapshots, deduplicate=False)  # copies of a snapshot change neither
+    return rows.groupBy(*KEY).agg(newest, F.max("cancelled").alias("ever_cancelled")).select(
+        *KEY, "r.transport_mode", "r.delay_seconds", "r.cancelled", "ever_cancelled"
+    )
+
+
+def late_share_by_transport_mode(snapshots: DataFrame) -> DataFrame:
+    """Current departures per transport mode and the share of known delays above zero."""
+    counts = current_departures(snapshots).groupBy("transport_mode").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count("delay_seconds").alias("known_delays"),
+        F.count_if(F.col("delay_seconds") > 0).alias("late"),
+    )
+    known = F.when(F.col("known_delays") > 0, F.col("known_delays"))
+    return counts.withColumn("late_share", F.col("late") / known)
+
+
+def cancellation_report(snapshots: DataFrame) -> DataFrame:
+    """Per operator and line: current departures, those cancelled, and those that run after all."""
+    counts = current_departures(snapshots).groupBy("operator", "line").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count_if("cancelled").alias("cancelled"),
+        F.count_if(F.col("ever_cancelled") & ~F.col("cancelled")).alias("reinstated"),
+    )
+    return counts.withColumn("cancelled_share", F.col("cancelled") / F.col("departures"))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from perrong.operators import snapshots as ops
-from perrong.operators.snapshots import arrival_seq
 from perrong.session import run_dir
-from perrong.sources.sinks import append_new
-from perrong.sources.tables import read_table, spread
+from perrong.sources.sinks import append_arrivals
+from perrong.sources.tables import read_table
 
 SNAPSHOT_ROW = [
     "snapshot_id",
@@ -23,7 +22,7 @@ SNAPSHOT_ROW = [
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "board_snapshots"))
+    return read_table(spark, root, "board_snapshots")
 
 
 def usable_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -53,12 +52,7 @@ def snapshot_ingest(
     """
     target = log_path or f"{run_dir(spark, 'snapshot_ingest')}/log"
     rows = ops.flatten(_snapshots(spark, root), on_invalid)
-    append_new(
-        rows.withColumn("ingest_seq", arrival_seq()),
-        target,
-        ["snapshot_id", "position"],
-        sort_by=["stop_id"],
-    )
+    append_arrivals(rows, target, ["snapshot_id", "position"], ops.ARRIVAL, sort_by=["stop_id"])
     return spark.read.parquet(target).select(*SNAPSHOT_ROW)
 
 
@@ -67,6 +61,16 @@ def snapshot_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.validation_report(_snapshots(spark, root))
 
 
+def late_share_by_transport_mode(spark: SparkSession, root: str) -> DataFrame:
+    """How many current departures of each transport mode run late."""
+    return ops.late_share_by_transport_mode(_snapshots(spark, root))
+
+
+def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many current departures of each operator and line are cancelled or reinstated."""
+    return ops.cancellation_report(_snapshots(spark, root))
+
+
 def snapshot_poll_health(spark: SparkSession, root: str) -> DataFrame:
     """Per stop: poll outcomes and departures carried."""
     return ops.poll_health(_snapshots(spark, root))

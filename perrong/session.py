@@ -66,6 +66,7 @@ def local_session(cores: int = 8, app: str = "perrong") -> SparkSession:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .getOrCreate()
     )
 
@@ -87,6 +88,8 @@ def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
+        # JSON objects with a repeated key are valid; the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from perrong.functions.tasks import fetcher
+from perrong.functions.text import trim_space
 
 FETCHED = T.StructType(
     [
@@ -75,7 +76,7 @@ def search_stops(
     Texts are trimmed and those shorter than 2 characters are not sent.
     Output has the columns of recorded searches.
     """
-    sent = queries.select(F.trim(F.col("query")).alias("request")).filter(
+    sent = queries.select(trim_space(F.col("query")).alias("request")).filter(
         F.length("request") >= 2
     ).distinct()
     got = fetch_all(sent, template, "query", key_env, timeout)

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from perrong.operators.ordering import numbered
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -22,16 +25,23 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
-def append_new(
-    df: DataFrame, path: str, key: list[str], sort_by: list[str] | None = None
+def append_arrivals(
+    rows: DataFrame, path: str, key: list[str], order: list[str], sort_by: list[str] | None = None
 ) -> None:
-    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
+    """Append the rows whose ``key`` is not yet in the log at ``path``, numbered as they arrive.
 
-    ``sort_by`` orders each written file, so Parquet row-group statistics
-    let later filters on those columns skip most of the file.
+    ``ingest_seq`` continues after the log's greatest number and follows
+    ``order``, so a later append always holds larger numbers.  One append at a
+    time may run.  ``sort_by`` orders each written file, so Parquet row-group
+    statistics let later filters on those columns skip most of the file.
     """
-    existing = read_if_exists(df.sparkSession, path, df.schema)
-    rows = df if existing is None else df.join(existing.select(*key), key, "left_anti")
+    schema = StructType([*rows.schema.fields, StructField("ingest_seq", LongType())])
+    existing, last = read_if_exists(rows.sparkSession, path, schema), 0
+    if existing is not None:
+        rows = rows.join(existing.select(*key), key, "left_anti")
+        last = existing.agg(F.max("ingest_seq")).first()[0] or 0
+    new = numbered(rows, [F.col(c) for c in order], "ingest_seq")
+    new = new.withColumn("ingest_seq", F.col("ingest_seq").cast("long") + last)
     if sort_by:
-        rows = rows.sortWithinPartitions(*sort_by)
-    rows.write.mode("append").parquet(path)
+        new = new.sortWithinPartitions(*sort_by)
+    new.write.mode("append").parquet(path)

@@ -62,16 +62,3 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch of rows over all cores when its scan yields fewer splits.
-
-    Parsing JSON bodies costs far more than moving them, so a table stored in
-    a few large row groups is redistributed round-robin before parsing.  A
-    scan that already has at least one split per core is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

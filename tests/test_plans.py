@@ -72,5 +72,5 @@ def test_history_windows_are_bucketed(spark, sf001):
     log = read_table(spark, sf001, "departure_log")
     text = plan_text(history.delay_change_events(log))
     # Every window is partitioned by the hour bucket as well as the group.
-    assert "date_trunc(hour" in text
+    assert "FLOOR((cast(ingest_seq" in text
     _no_python(text)

@@ -3,7 +3,7 @@
 A board is the newest observation of every departure of a stop, ordered by
 scheduled time, latest first.  Pages are cut with a top-k (each task keeps
 only ``page * per_page`` rows before the merge); the whole board is numbered
-in parallel runs of equal scheduled time.
+in parallel ranges of its order.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from perrong.functions.display import (
     round2,
 )
 from perrong.operators.latest import departures, filter_stop
-from perrong.operators.sequence import positions_in_order
+from perrong.operators.ordering import numbered
 from perrong.schemas import KEY, OBSERVATION_FIELDS
 
 
@@ -61,14 +61,8 @@ def board_page(log: DataFrame, stop_id: str = "", page: int = 1, per_page: int =
 
 def full_board(log: DataFrame, stop_id: str = "") -> DataFrame:
     """The whole current board with positions 1..n in board order."""
-    deps = departures(log, stop_id)
-    rest = [
-        F.col("operator").asc_nulls_first(),
-        F.col("line").asc_nulls_first(),
-        F.col("destination").asc_nulls_first(),
-    ]
-    numbered = positions_in_order(deps, "scheduled", rest, descending=True, nulls_last=True)
-    return numbered.select("position", *OBSERVATION_FIELDS)
+    board = numbered(departures(log, stop_id), board_order(), "position")
+    return board.select("position", *OBSERVATION_FIELDS)
 
 
 def key_figures(log: DataFrame, group: list[str] | None = None) -> DataFrame:

@@ -181,39 +181,3 @@ def _drop_join_dupes(joined: DataFrame, left: DataFrame, names: list[str]) -> Da
     keep = [left[c] for c in left.columns]
     extra = [c for c in joined.columns if c not in left.columns]
     return joined.select(*keep, *[F.col(c) for c in extra])
-
-
-def positions_in_order(
-    df: DataFrame,
-    lead: str,
-    rest: list[Column],
-    descending: bool = False,
-    nulls_last: bool = False,
-    position_as: str = "position",
-) -> DataFrame:
-    """Number all rows 1..n in one global order without a single-task sort.
-
-    The order is column ``lead`` (``descending`` / ``nulls_last`` as given)
-    followed by the ``rest`` sort expressions, and must be total.  Rows sharing
-    a ``lead`` value form a contiguous run of that order, so each run is
-    numbered in parallel and shifted by the sizes of the runs before it; only
-    the small table of run sizes (one row per distinct ``lead``) is ordered
-    globally.
-    """
-    tagged = df.withColumn("_lead", F.col(lead))
-    within = Window.partitionBy("_lead").orderBy(*rest)
-    ranked = tagged.withColumn("_rn", F.row_number().over(within))
-    runs = tagged.groupBy("_lead").agg(F.count(F.lit(1)).alias("_n"))
-    c = F.col("_lead")
-    if descending:
-        lead_sort = c.desc_nulls_last() if nulls_last else c.desc_nulls_first()
-    else:
-        lead_sort = c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
-    before = F.sum("_n").over(
-        Window.orderBy(lead_sort).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    runs = runs.select("_lead", F.coalesce(before, F.lit(0)).alias("_before"))
-    joined = ranked.join(runs, ranked["_lead"].eqNullSafe(runs["_lead"]))
-    out = _drop_join_dupes(joined, ranked, ["_lead"])
-    out = out.withColumn(position_as, (F.col("_before") + F.col("_rn")).cast("long"))
-    return out.drop("_lead", "_rn", "_before")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from perrong.operators import board, delays, history, messages, snapshots
+from perrong.operators import board, delays, history, latest, messages, snapshots
 from perrong.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ def test_stop_filter_reaches_the_scan(spark, sf001):
 
 def test_newest_row_combines_before_the_shuffle(spark, sf001):
     log = read_table(spark, sf001, "departure_log")
-    text = plan_text(board.full_board(log, ""))
+    text = plan_text(latest.departures(log, ""))
     assert "partial_max(struct(ingest_seq" in text
     _no_python(text)
 

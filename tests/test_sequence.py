@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from perrong.operators.sequence import (
     number_within,
-    positions_in_order,
     previous_within,
     running_max_before,
     running_sum_within,
@@ -67,15 +66,3 @@ def test_running_max_and_sum(rows):
         F.sum("t").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
     )
     assert_same(got.select("g", "o", "v", "t", "m", "s"), want.toPandas())
-
-
-def test_positions_in_order(rows):
-    lead_rows = rows.withColumn("k", F.col("t") % 5)
-    got = positions_in_order(
-        lead_rows, "k", [F.col("o").asc()], descending=True, nulls_last=True
-    ).select("position", "o")
-    want = lead_rows.select(
-        F.row_number().over(Window.orderBy(F.col("k").desc_nulls_last(), "o")).cast("long").alias("position"),
-        "o",
-    )
-    assert_same(got, want.toPandas())

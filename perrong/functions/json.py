@@ -63,8 +63,13 @@ def parse_variant(text: Column) -> Column:
     """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
     items = F.try_variant_get(framed, "$", "array<variant>")
-    alone = (F.size(items) == 2) & (F.try_variant_get(framed, "$[1]", "string") == END)
-    return F.when(F.is_valid_utf8(text) & alone, items[0])
+
+    def first_of_two(parts: Column) -> Column:
+        alone = (F.size(parts) == 2) & (F.try_variant_get(parts[1], "$", "string") == END)
+        return F.when(alone, parts[0])
+
+    # Within transform the parsed items have a name, so the text is parsed once.
+    return F.when(F.is_valid_utf8(text), F.transform(F.array(items), first_of_two)[0])
 
 
 def variant_is_object(v: Column) -> Column:

@@ -3,19 +3,26 @@
 The queries hold state per key without a watermark: the log may deliver rows
 late and out of order, and none may be dropped, so state grows with the
 number of keys.  Use the RocksDB state store provider on large deployments.
+
+Change logs grow with every batch.  :func:`compact_changes` writes the newest
+change of every key to a new table now and then; :func:`with_compacted` reads
+that table and only the batches after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from perrong.functions.tasks import delay_change_step
 from perrong.operators.board import summarize
+from perrong.operators.history import arrival_bucket, change_events
+from perrong.operators.latest import latest_per_key
+from perrong.operators.sequence import previous_within
 from perrong.schemas import KEY
-from perrong.streaming.common import Trigger, append_files, change_log, start
+from perrong.sources.sinks import read_if_exists
+from perrong.streaming.common import Trigger, change_log, start
 
 STATE_KEY = ["stop_id", *KEY]
 
@@ -94,63 +101,90 @@ def rate_from_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("stop_id", "window_start").agg(F.max("rows").alias("rows"))
 
 
-EVENT_SCHEMA = T.StructType(
+#: Keys of each change log, and the row count that tells a key's newest change.
+BOARD_CHANGES = (STATE_KEY, "observations")
+SUMMARY_CHANGES = (KEY, "rows")
+RATE_CHANGES = (["stop_id", "window_start"], "rows")
+
+
+def compact_changes(changes: DataFrame, log: tuple[list[str], str], path: str) -> None:
+    """Write the newest change of every key of a change log to the new folder ``path``.
+
+    The newest batch is left out, since it may still be being written.
+    ``log`` is one of the ``*_CHANGES`` above.
+    """
+    keys, grows = log
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    latest_per_key(changes.filter(F.col("batch_id") < newest), keys, grows).write.parquet(path)
+
+
+def with_compacted(changes: DataFrame, compacted: DataFrame) -> DataFrame:
+    """``compacted`` and the changes of later batches, the only ones read from ``changes``."""
+    covered = compacted.agg(F.max("batch_id")).first()[0]
+    later = changes if covered is None else changes.filter(F.col("batch_id") > covered)
+    return compacted.unionByName(later)
+
+
+DELAY_RECORD = T.StructType(
     [
         T.StructField("ingest_seq", T.LongType()),
-        T.StructField("stop_id", T.StringType()),
-        T.StructField("operator", T.StringType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("destination", T.StringType()),
-        T.StructField("scheduled", T.StringType()),
-        T.StructField("previous_delay", T.IntegerType()),
+        *[T.StructField(k, T.StringType()) for k in STATE_KEY],
         T.StructField("delay_seconds", T.IntegerType()),
-        T.StructField("change", T.IntegerType()),
+        T.StructField("previous_delay_seconds", T.IntegerType()),
+        T.StructField("has_previous", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("day", T.DateType()),
     ]
 )
 
-# Last delay of every departure of one state group, as parallel arrays.
-LAST_DELAY_STATE = T.StructType(
-    [
-        T.StructField("departures", T.ArrayType(T.StringType())),
-        T.StructField("delays", T.ArrayType(T.IntegerType())),
-    ]
-)
 
-# State groups per scheduled date.
-DAY_BUCKETS = 64
+def _scheduled_day() -> Column:
+    """The date a departure is scheduled for; 1970-01-01 when its text has none."""
+    return F.coalesce(F.expr("try_cast(left(scheduled, 10) as date)"), F.lit("1970-01-01").cast("date"))
+
+
+def record_delays(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append to ``path`` the rows of a batch that begin a departure or change its delay.
+
+    The record is its own state: a departure's last delay is that of its newest
+    recorded row.  Only the scheduled days of the batch are read from it, and
+    only earlier batches, so a batch that runs again finds the same changes and
+    adds those that are missing.
+    """
+    spark = batch.sparkSession
+    rows = batch.select("ingest_seq", *STATE_KEY, "delay_seconds", _scheduled_day().alias("day")).persist()
+    try:
+        # At most as many values as there are calendar days in the batch.
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        record = read_if_exists(spark, path, DELAY_RECORD)
+        known = rows.withColumn("is_new", F.lit(True))
+        if record is not None:
+            before = record.filter((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            known = known.unionByName(before.select(*rows.columns, F.lit(False).alias("is_new")))
+        paired = previous_within(known, STATE_KEY, "ingest_seq", ["delay_seconds"], arrival_bucket())
+        same = F.col("has_previous") & F.col("previous_delay_seconds").eqNullSafe(F.col("delay_seconds"))
+        found = paired.filter(F.col("is_new") & ~same).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if record is not None:
+            written = record.filter(F.col("batch_id") == batch_id).select("ingest_seq")
+            found = found.join(written, "ingest_seq", "left_anti")
+        found.select(*DELAY_RECORD.names).write.mode("append").partitionBy("batch_id", "day").parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def delay_changes(
-    log: DataFrame,
-    events_path: str,
-    checkpoint: str,
-    trigger: Trigger = Trigger(),
-    buckets: int = DAY_BUCKETS,
+    log: DataFrame, record_path: str, checkpoint: str, trigger: Trigger = Trigger()
 ) -> StreamingQuery:
-    """Emit a delay change event whenever a departure's reported delay changes.
-
-    The last delay of every (stop, departure) key is checkpointed state.
-    State is grouped by the departure's scheduled date and a hash bucket of
-    the key: all rows of a departure share its date, so each group holds an
-    exact map of its departures' last delays, bounded by one day's
-    departures per bucket, and one Python call handles many departures at
-    once.  Raise ``buckets`` when a day holds millions of departures.  Events
-    are appended exactly once to ``events_path``.  The log must be delivered
-    in ingest_seq order (any batch split).
+    """Record every departure's first delay and each change of it as the log streams in.
+
+    A departure with very many rows is split into ranges of arrival numbers.
+    The log must be delivered in ingest_seq order (any batch split).
     """
-    rows = log.select(
-        "ingest_seq",
-        *STATE_KEY,
-        "delay_seconds",
-        F.to_json(F.array(*[F.col(k) for k in STATE_KEY])).alias("_k"),
-        F.substring("scheduled", 1, 10).alias("_day"),
-        F.pmod(F.xxhash64(*STATE_KEY), F.lit(int(buckets))).alias("_bucket"),
-    )
-    events = rows.groupBy("_day", "_bucket").applyInPandasWithState(
-        delay_change_step,
-        EVENT_SCHEMA,
-        LAST_DELAY_STATE,
-        "append",
-        "NoTimeout",
-    )
-    return start(append_files(events, events_path), checkpoint, trigger, None)
+    writer = log.writeStream.foreachBatch(lambda batch, i: record_delays(batch, i, record_path))
+    return start(writer, checkpoint, trigger)
+
+
+def delay_events(spark: SparkSession, record_path: str) -> DataFrame:
+    """The delay change events in a record kept by :func:`delay_changes`."""
+    record = read_if_exists(spark, record_path, DELAY_RECORD)
+    return change_events(spark.createDataFrame([], DELAY_RECORD) if record is None else record)

@@ -192,18 +192,12 @@ def test_delay_change_stream_matches_batch(spark, rows, cuts):
         )
         q = live.delay_changes(
             stream_folder(spark, f"{base}/src", "departure_log"),
-            f"{base}/events", f"{base}/ck", Trigger(), buckets=2,
+            f"{base}/delays", f"{base}/ck", Trigger(),
         )
         q.awaitTermination()
         q.stop()
     want = delay_change_events(spark.createDataFrame(log_rows, DEPARTURE_LOG))
-    from pyspark.errors import AnalysisException
-
-    try:
-        got = spark.read.parquet(f"{base}/events").select(*want.columns)
-    except AnalysisException:
-        # No batch produced an event, so the sink never wrote a file.
-        got = want.limit(0)
+    got = live.delay_events(spark, f"{base}/delays")
     assert_same(got, want.toPandas())
 
 

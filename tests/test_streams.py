@@ -80,13 +80,37 @@ def test_delay_change_stream_matches_batch(spark):
     for chunk in [seq[:3], seq[3:4], seq[4:]]:
         _land(_log_rows(spark, [(s, d, "S1") for s, d in chunk]), src)
         stream = stream_folder(spark, src, "departure_log")
-        _run(live.delay_changes(stream, f"{base}/events", f"{base}/ck", Trigger()))
-    got = spark.read.parquet(f"{base}/events")
+        _run(live.delay_changes(stream, f"{base}/delays", f"{base}/ck", Trigger()))
+    got = live.delay_events(spark, f"{base}/delays")
     want = history.delay_change_events(spark.read.schema(DEPARTURE_LOG).parquet(src))
     assert_same(got.select(*want.columns), want.toPandas())
     assert sorted(r.ingest_seq for r in got.collect()) == [3, 5, 6, 8]
 
 
+def test_delay_batch_that_runs_again_adds_what_is_missing(spark):
+    path = f"{tempfile.mkdtemp(prefix='stream-')}/delays"
+    batches = [_log_rows(spark, [(1, 10, "S1"), (2, 20, "S1")]), _log_rows(spark, [(3, 20, "S1"), (4, 5, "S1")])]
+    for i in (0, 1, 1, 0):
+        live.record_delays(batches[i], i, path)
+    got = live.delay_events(spark, path).collect()
+    assert sorted((r.ingest_seq, r.previous_delay, r.delay_seconds) for r in got) == [(2, 10, 20), (4, 20, 5)]
+
+
+def test_compacted_changes_give_the_same_board(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, changes = f"{base}/src", f"{base}/changes"
+    for i, rows in enumerate([[(1, 10, "S1"), (2, 5, "S2")], [(4, None, "S1")], [(3, 20, "S1"), (5, 1, "S3")], [(6, 7, "S2")]]):
+        _land(_log_rows(spark, rows), src)
+        _run(live.live_board(stream_folder(spark, src, "departure_log"), changes, f"{base}/ck", Trigger()))
+        if i == 2:
+            live.compact_changes(spark.read.parquet(changes), live.BOARD_CHANGES, f"{base}/compacted")
+    log = spark.read.parquet(changes)
+    compacted = spark.read.parquet(f"{base}/compacted")
+    assert compacted.count() == 2
+    want = live.board_state(log)
+    assert_same(live.board_state(live.with_compacted(log, compacted)), want.toPandas())
+
+
 def _messages(spark, offsets):
     rows = [
         (None, f'{{"line":"{o}","delay_seconds":{o}}}'.encode(), "t", 0, o, T0, 0) for o in offsets

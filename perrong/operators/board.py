@@ -49,14 +49,17 @@ def board_page(log: DataFrame, stop_id: str = "", page: int = 1, per_page: int =
 
     Positions run from ``(page-1)*per_page + 1``; a page past the end is empty.
     """
+    return _page_of(departures(log, stop_id), page, per_page).select("position", *OBSERVATION_FIELDS)
+
+
+def _page_of(deps: DataFrame, page: int, per_page: int) -> DataFrame:
+    """The rows of one page of ``deps`` with their ``position`` on the whole board."""
     check_paging(page, per_page)
     skip = (int(page) - 1) * int(per_page)
-    deps = departures(log, stop_id)
     top = deps.orderBy(*board_order()).offset(skip).limit(int(per_page))
-    numbered = top.withColumn(
+    return top.withColumn(
         "position", (F.row_number().over(Window.orderBy(*board_order())) + F.lit(skip)).cast("long")
     )
-    return numbered.select("position", *OBSERVATION_FIELDS)
 
 
 def full_board(log: DataFrame, stop_id: str = "") -> DataFrame:
@@ -150,20 +153,22 @@ def board_response(
 
     ``data`` holds the page rows in position order (at most ``per_page``
     structs), ``stats`` the summary, ``pagination`` the page figures and
-    ``timestamp`` ``as_of`` or the local generation time in ISO-8601.  The
-    summary and the unique count come from one aggregation of the stop's rows.
+    ``timestamp`` ``as_of`` or the local generation time in ISO-8601.
+
+    Page and figures come from one aggregation of the stop's rows: both use
+    the same columns of it, ``rows`` included, so Spark computes it once.
     """
-    rows = board_page(log, stop_id, page, per_page)
-    fields = [F.col(f) for f in OBSERVATION_FIELDS]
-    data = rows.agg(
-        F.sort_array(F.collect_list(F.struct(F.col("position"), *fields))).alias("_rows")
+    deps = departures(log, stop_id, count_as="rows")
+    shown = F.struct("position", *OBSERVATION_FIELDS, "rows")
+    data = _page_of(deps, page, per_page).agg(
+        F.sort_array(F.collect_list(shown)).alias("_rows")
     ).select(
         F.transform(
             "_rows", lambda r: F.struct(*[r[f].alias(f) for f in OBSERVATION_FIELDS])
         ).alias("data"),
         F.lit(1).alias("_one"),
     )
-    summary = board_summary(log, stop_id)
+    summary = summarize(deps.withColumnRenamed("delay_seconds", "last_delay"))
     k = int(per_page)
     stats = summary.select(
         F.struct(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perrong.functions.text import fold
 from perrong.schemas import KEY
+from perrong.session import saved
 
 # Area types the stop search accepts, as the search service names them.
 ACCEPTED_AREA_TYPES = ["META_STOP", "RIKSHALLPLATS"]
@@ -75,7 +76,8 @@ def busiest_stops(log: DataFrame, stops: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stops with the most distinct departures, named from the catalogue.
 
     Distinct keys are counted per stop with a two-level aggregation; the top k
-    is cut before the catalogue join, so only ``k`` rows are looked up.
+    is cut and written before the catalogue is read, which then gives only the
+    rows of those ``k`` stops.
     """
     per_stop = (
         log.filter(F.col("stop_id").isNotNull())
@@ -86,11 +88,14 @@ def busiest_stops(log: DataFrame, stops: DataFrame, k: int = 10) -> DataFrame:
     )
     order = [F.col("unique_departures").desc(), F.col("stop_id").asc()]
     top = per_stop.orderBy(*order).limit(int(k))
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    # The ranked side holds at most k rows, a bound set by the caller.
-    named = stops.select("stop_id", "name", "area_type").join(
-        F.broadcast(ranked), "stop_id", "right"
+    ranked = saved(
+        top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")), "busiest_stops"
     )
+    # At most k rows, a bound set by the caller.
+    known = stops.select("stop_id", "name", "area_type").join(
+        F.broadcast(ranked.select("stop_id")), "stop_id", "left_semi"
+    )
+    named = ranked.join(known, "stop_id", "left")
     return named.select("rank", "stop_id", "name", "area_type", "unique_departures")
 
 

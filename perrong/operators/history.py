@@ -105,12 +105,17 @@ def repeated_observations(log: DataFrame) -> DataFrame:
 
 
 def line_stop_coverage(log: DataFrame) -> DataFrame:
-    """Per operator and line: stops seen, departures run, rows, scheduled range."""
+    """Per operator and line: stops seen, departures run, rows, scheduled range.
+
+    Rows are first counted per stop and departure; the two distinct counts,
+    for which Spark doubles its input, then read far fewer rows.
+    """
     rows = log.filter(F.col("operator").isNotNull() & F.col("line").isNotNull())
-    return rows.groupBy("operator", "line").agg(
+    seen = rows.groupBy("stop_id", *KEY).agg(F.count(F.lit(1)).alias("rows"))
+    return seen.groupBy("operator", "line").agg(
         F.count_distinct("stop_id").alias("stops"),
         F.count_distinct(F.struct("destination", "scheduled")).alias("departures"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
         F.min("scheduled").alias("first_scheduled"),
         F.max("scheduled").alias("last_scheduled"),
     )

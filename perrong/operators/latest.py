@@ -48,17 +48,20 @@ def latest_per_key(
     return grouped.select(*cols)
 
 
-def departures(log: DataFrame, stop_id: str | None = "") -> DataFrame:
+def departures(
+    log: DataFrame, stop_id: str | None = "", count_as: str | None = None
+) -> DataFrame:
     """Current departures of a stop: the newest row per departure key.
 
     ``stop_id`` selects the stop's rows first; an empty string or None keeps
     every stop, and equal keys seen at different stops then merge into one
-    departure.  Output: the seven observation fields and ``ingest_seq``.
+    departure.  Output: the seven observation fields, ``ingest_seq`` and, with
+    ``count_as``, the number of rows of each departure under that name.
     """
     rows = filter_stop(log, stop_id).select(
         "ingest_seq", *KEY, "realtime", "delay_seconds", "stop_id"
     )
-    return latest_per_key(rows, KEY)
+    return latest_per_key(rows, KEY, count_as=count_as)
 
 
 def filter_stop(log: DataFrame, stop_id: str | None) -> DataFrame:

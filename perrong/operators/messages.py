@@ -20,6 +20,7 @@ from perrong.functions.json import (
 )
 from perrong.operators.sequence import running_max_before
 from perrong.schemas import OBSERVATION_FIELDS
+from perrong.session import saved
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -129,12 +130,12 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
 def split_decodable(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct positions into decodable rows and undecodable raw messages.
 
-    The same predicate decides both sides, so every position lands in exactly
-    one of them.
+    Positions are deduplicated and judged once and written with the verdict,
+    so every position lands in exactly one of the two.
     """
-    msgs = distinct_positions(messages, ["value", "timestamp"])
-    ok = is_json_object(message_text(F.col("value")))
-    good = decode_messages(msgs.filter(ok))
-    bad = msgs.filter(~F.coalesce(ok, F.lit(False))).select(*POSITION, "value", "timestamp")
-    return good, bad
+    ok = F.coalesce(is_json_object(message_text(F.col("value"))), F.lit(False))
+    msgs = distinct_positions(messages, ["value", "timestamp"]).withColumn("ok", ok)
+    msgs = saved(msgs, "judged_messages")
+    bad = msgs.filter(~F.col("ok")).select(*POSITION, "value", "timestamp")
+    return decode_messages(msgs.filter("ok")), bad
 

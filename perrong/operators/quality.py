@@ -17,18 +17,19 @@ from perrong.schemas import KEY
 
 
 def key_text_variants(log: DataFrame) -> DataFrame:
-    """Departures split into several keys only by case or surrounding white space."""
-    rows = log.select(
-        *KEY,
+    """Departures split into several keys only by case or surrounding white space.
+
+    Rows are first counted per raw key, so text is normalised once per key.
+    """
+    keys = log.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows",
         fold(F.col("operator")).alias("operator_norm"),
         fold(F.col("line")).alias("line_norm"),
         fold(F.col("destination")).alias("destination_norm"),
+        "scheduled",
     )
     norm = ["operator_norm", "line_norm", "destination_norm", "scheduled"]
-    agg = rows.groupBy(*norm).agg(
-        F.count_distinct(F.struct(*[F.col(k) for k in KEY])).alias("variants"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    agg = keys.groupBy(*norm).agg(F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"))
     return agg.filter(F.col("variants") > 1)
 
 

@@ -34,13 +34,10 @@ def departure_state_merge(
     base = state_path or f"{run_dir(spark, 'departure_state_merge')}/state"
     log = read_table(spark, root, "departure_log")
     if cut is None:
-        limit = ops.median_seq(log).withColumn("_one", F.lit(1))
-        tagged = log.withColumn("_one", F.lit(1)).join(F.broadcast(limit), "_one").drop("_one")
-        before = tagged.filter(F.col("ingest_seq") <= F.col("cut")).drop("cut")
-        after = tagged.filter(F.col("ingest_seq") > F.col("cut")).drop("cut")
-    else:
-        before = log.filter(F.col("ingest_seq") <= int(cut))
-        after = log.filter(F.col("ingest_seq") > int(cut))
+        cut = ops.median_seq(log).first()["cut"] or 0
+    # A plain number, so that both filters reach the scan.
+    before = log.filter(F.col("ingest_seq") <= int(cut))
+    after = log.filter(F.col("ingest_seq") > int(cut))
     ops.initial_state(before).sortWithinPartitions("stop_id").write.parquet(f"{base}/v0")
     state = spark.read.parquet(f"{base}/v0")
     ops.merge_state(state, after).sortWithinPartitions("stop_id").write.parquet(f"{base}/v1")

@@ -47,6 +47,17 @@ def test_summary_is_one_scan_of_needed_columns(spark, sf001):
     _no_python(text)
 
 
+def test_board_response_aggregates_the_log_once(spark, sf001):
+    response = board.board_response(read_table(spark, sf001, "departure_log"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(response, "simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("FileScan parquet") == 1
+    assert "ReusedExchange" in text
+
+
 def test_rank_filter_limits_groups_in_map_tasks(spark, sf001):
     log = read_table(spark, sf001, "departure_log")
     text = plan_text(delays.most_delayed_departures(log, 10))

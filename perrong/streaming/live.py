@@ -167,7 +167,8 @@ def record_delays(batch: DataFrame, batch_id: int, path: str) -> None:
         if record is not None:
             written = record.filter(F.col("batch_id") == batch_id).select("ingest_seq")
             found = found.join(written, "ingest_seq", "left_anti")
-        found.select(*DELAY_RECORD.names).write.mode("append").partitionBy("batch_id", "day").parquet(path)
+        found = found.select(*DELAY_RECORD.names).hint("rebalance", "day")  # few files per day
+        found.write.mode("append").partitionBy("batch_id", "day").parquet(path)
     finally:
         rows.unpersist()
 

@@ -36,12 +36,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of source weights 1, 2, 3 takes it."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, copy="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix as vocabulary pieces."""
-    return pieces.encode_documents(docs)
+    """The mix as vocabulary pieces, each copy of a document segmented in its own way."""
+    return pieces.encode_documents(docs, copy="copy")
 
 
 STAGES = [

@@ -196,9 +196,15 @@ def mixed_sizes(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     return with_copies(sizes, "size", recipe(sizes, weights, most), most)
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as the mix takes it."""
+def mixed_documents(
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, copy: str | None = None
+) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as the mix takes it.
+
+    With ``copy``, a column of that name numbers the copies of each row from 1.
+    """
     plan = recipe(document_sizes(docs), weights, most)
     counted = with_copies(docs.withColumn("_size", word_count(F.col("text"))), "_size", plan, most)
     times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return counted.filter("copies > 0").withColumn("_copy", times).select(*docs.columns)
+    number = [F.col("_copy").alias(copy)] if copy else []
+    return counted.filter("copies > 0").withColumn("_copy", times).select(*docs.columns, *number)

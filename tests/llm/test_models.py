@@ -117,6 +117,33 @@ def test_pieces_decode_exactly_and_match_the_library():
         assert (vocabulary.encode(TEXTS, dropout, seed=3)[0] == varied).all()
 
 
+def test_every_occurrence_skips_its_own_merges(monkeypatch):
+    vocabulary = pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    whole = lambda word: len(vocabulary.encode([word])[0])
+    assert whole("a") == 1  # a space and a letter: a single merge
+    _, n = vocabulary.encode(["a"] * 20000, 0.1)
+    assert abs((n > 1).mean() - 0.1) < 0.01
+    _, n = vocabulary.encode([" ".join(["a"] * 20000)], 0.1)
+    assert abs(n[0] / 20000 - 1.1) < 0.01
+    ids, n = vocabulary.encode(["thousand"] * 2000, 0.1)
+    ways = {tuple(x) for x in np.split(ids, np.cumsum(n)[:-1])}
+    assert len(ways) > 10
+    monkeypatch.setattr(pieces, "KEPT_SYMBOLS", 0)  # what was encoded before makes no difference
+    assert (vocabulary.encode(["thousand"] * 2000, 0.1)[0] == ids).all()
+    monkeypatch.setattr(pieces, "LONG_WORD", 2)  # nor does the way in which long words are merged
+    assert (vocabulary.encode(["thousand"] * 2000, 0.1)[0] == ids).all()
+
+
+def test_copies_and_parts_of_documents_skip_their_own_merges(spark, monkeypatch):
+    text = "the thousand things " * 20
+    docs = spark.createDataFrame([(1, text, 1), (1, text, 2), (2, text, 1)], "doc_id long, text string, copy int")
+    encoded = lambda: [r["pieces"] for r in pieces.encode_documents(docs, copy="copy").coalesce(1).collect()]
+    found = encoded()
+    assert len(set(map(tuple, found))) == 3 and found == encoded()
+    monkeypatch.setattr(pieces, "SLAB", 50)
+    assert found == encoded()
+
+
 def test_encoding_long_and_odd_documents(spark, monkeypatch):
     monkeypatch.setattr(pieces, "SLAB", 50)
     rows = [(i, t, "x") for i, t in enumerate([*TEXTS, None])]

@@ -1,7 +1,8 @@
 """Removing passages that other documents, or the same one, already had.
 
-Every three consecutive lines form a window.  A window that occurs again is a
-copied passage rather than a common line; all but its first occurrence go.
+Every three consecutive lines form a window, and so do all lines of a shorter
+text.  A window that occurs again is a copied passage rather than a common line;
+all but its first occurrence go.
 Overlapping windows cover longer passages together.
 """
 
@@ -25,14 +26,14 @@ def line_windows(docs: DataFrame) -> DataFrame:
     """
     numbered = F.transform(_lines(F.col("text")), lambda x, i: F.struct(i.alias("i"), F.trim(x).alias("x")))
     full = docs.select("doc_id", F.filter(numbered, lambda s: s["x"] != "").alias("full"))
-    last = F.size("full") - WINDOW_LINES
-    placed = full.filter(last >= 0).select("doc_id", "full", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    last = F.greatest(F.size("full") - WINDOW_LINES, F.lit(0))
+    placed = full.filter(F.size("full") > 0).select("doc_id", "full", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     part = [F.get("full", F.col("at") + j) for j in range(WINDOW_LINES)]
     return placed.select(
         "doc_id",
-        F.array(*[p["i"] for p in part]).alias("lines"),
+        F.array_compact(F.array(*[p["i"] for p in part])).alias("lines"),
         F.xxhash64(*[p["x"] for p in part]).alias("h1"),
-        F.xxhash64(F.lit(WINDOW_LINES), *[p["x"] for p in reversed(part)]).alias("h2"),
+        F.xxhash64(F.least(F.size("full"), F.lit(WINDOW_LINES)), *[p["x"] for p in reversed(part)]).alias("h2"),
     )
 
 

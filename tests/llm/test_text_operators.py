@@ -73,6 +73,14 @@ def test_later_line_windows_go(spark):
     }
 
 
+def test_later_copies_of_short_texts_go(spark):
+    rows = [(1, "one line"), (2, " one line\n"), (3, "p\nq"), (4, "p\n\nq"), (5, "q\np"), (6, "p"), (7, "p\nq\nr"), (8, " ")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in got} == dict(
+        (i, {2: ("", 1), 4: ("", 2)}.get(i, (text, 0))) for i, text in rows
+    )
+
+
 def test_suffix_arrays_of_random_texts():
     import numpy as np
 

@@ -40,6 +40,8 @@ REPEATED, EMPTY = frozenset("p li dt dd tr td th option".split()), frozenset(["h
 
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button fieldset label legend option".split())
 MAIN_TAGS = frozenset(["article", "main"])
+#: Elements that hold the whole page; their names describe its layout.
+PAGE_TAGS = frozenset(["html", "body"])
 #: Words of class, id and role attributes that name boilerplate or main text.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adslot alert banner breadcrumb breadcrumbs comment comments "
@@ -60,10 +62,14 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|d
 
 
 @lru_cache(maxsize=4096)
-def _place_evidence(tag: str, attributes: str, inside_main: bool) -> float:
-    """What an element says about the text in it."""
+def _place_evidence(tag: str, attributes: str, inside_main: bool, layout: bool) -> float:
+    """What an element says about the text in it; with ``layout``, its names are no sign of boilerplate."""
     found = MAIN if tag in MAIN_TAGS else 0.0
     names = set(re.findall("[a-z]+", " ".join(v for _, v in ATTRIBUTE.findall(attributes)).lower()))
+    if tag in PAGE_TAGS:
+        names = set()
+    elif layout:
+        names -= BOILERPLATE_WORDS | {"header"}
     if tag in BOILERPLATE_TAGS or names & BOILERPLATE_WORDS or HIDDEN.search(attributes):
         found += BOILERPLATE
     elif (tag == "header" or "header" in names) and not inside_main:
@@ -73,6 +79,48 @@ def _place_evidence(tag: str, attributes: str, inside_main: bool) -> float:
     return found
 
 
+def _element_evidence(elements: list[tuple[str, str, int]], texts: list[tuple[int, tuple[int, ...]]]) -> list[float]:
+    """What each element and those around it say about the text in them.
+
+    ``elements`` are (tag, attributes, number of the element around it) from
+    number 1 on, ``texts`` the length and path of each block.  Names like
+    "right-sidebar" describe the layout, not the text, on a main element and
+    all around it.  The same holds for an article, and those beside it, if
+    all text that would be left without it is shorter.
+    """
+
+    def around(numbers) -> set[int]:
+        found = set()
+        for i in numbers:
+            while i and i not in found:
+                found.add(i)
+                i = elements[i - 1][2]
+        return found
+
+    def weigh(layout: set[int]) -> list[float]:
+        total, inside = [0.0], [False]
+        for i, (tag, attributes, outer) in enumerate(elements, 1):
+            own = _place_evidence(tag, attributes, inside[outer], i in layout)
+            total.append(total[outer] + own)
+            inside.append(inside[outer] or own > 0)
+        return total
+
+    layout = around(i for i, element in enumerate(elements, 1) if element[0] == "main")
+    total = weigh(layout)
+    lost = [i for i, element in enumerate(elements, 1) if element[0] == "article" and total[i] < 0]
+    if lost:
+        unnamed = weigh(layout | around(lost))
+        size = {i: 0 for i in lost if unnamed[i] >= 0}
+        for length, path in texts:
+            for i in size.keys() & set(path):
+                size[i] += length
+        longest = max(size, key=size.get, default=0)
+        if longest and size[longest] > sum(length for length, path in texts if total[path[-1]] >= 0):
+            beside = [i for i in size if elements[i - 1][2] == elements[longest - 1][2]]
+            total = weigh(layout | around(beside))
+    return total
+
+
 def page_blocks(html: str) -> list[tuple[str, float, tuple[int, ...], str]]:
     """(text, evidence, path, tag) of every block with text, in page order.
 
@@ -80,14 +128,15 @@ def page_blocks(html: str) -> list[tuple[str, float, tuple[int, ...], str]]:
     innermost one is a ``tag``.
     Unclosed and stray tags are taken as browsers take them.
     """
-    found, pieces, linked, opened, in_link = [], [], 0, 0, False
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    found, pieces, linked, in_link = [], [], 0, False
+    stack: list[tuple[str, int]] = [("", 0)]
+    elements: list[tuple[str, str, int]] = []
 
     def close_block():
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            evidence = stack[-1][2] + PER_WORD * min(MOST_WORDS, text.count(" ") + 1)
+            evidence = PER_WORD * min(MOST_WORDS, text.count(" ") + 1)
             evidence += SENTENCE * (text[-1] in ".!?\"'”»…") + LINKS * min(1.0, linked / len(text))
             found.append((text, evidence, tuple(frame[1] for frame in stack), stack[-1][0]))
         pieces.clear()
@@ -115,13 +164,12 @@ def page_blocks(html: str) -> list[tuple[str, float, tuple[int, ...], str]]:
             if stack[-1][0] == "p" or stack[-1][0] == tag and tag in REPEATED:
                 stack.pop()
             if tag not in EMPTY:
-                opened += 1
-                _, _, evidence, inside = stack[-1]
-                own = _place_evidence(tag, m[4], inside)
-                stack.append((tag, opened, evidence + own, inside or own > 0))
+                elements.append((tag, m[4], stack[-1][1]))
+                stack.append((tag, len(elements)))
     pieces.append(html[at:])
     close_block()
-    return found
+    place = _element_evidence(elements, [(len(text), path) for text, _, path, _ in found])
+    return [(text, evidence + place[path[-1]], path, tag) for text, evidence, path, tag in found]
 
 
 def _ties(blocks: list[tuple[str, float, tuple[int, ...], str]]) -> list[tuple[int, int, float]]:

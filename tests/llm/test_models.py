@@ -84,6 +84,22 @@ def test_main_text_of_pages():
     assert [main_text(x) for x in (None, "", "<p></p>", "plain words")] == ["", "", "", "plain words"]
 
 
+def test_layout_names_around_the_main_text_do_not_drop_it():
+    story = "<p>A first paragraph of the story.</p><p>And a second one, which ends it.</p>"
+    aside = '<div class="sidebar widget"><p>Other things to read.</p></div>'
+    notes = '<div id="comments"><article class="comment"><p>I disagree.</p></article></div>'
+    want = "A first paragraph of the story.\nAnd a second one, which ends it."
+    for page in (
+        f'<html class="has-menu"><body class="single right-sidebar"><article>{story}</article>{aside}{notes}</body></html>',
+        f'<body class="fixed-header"><div>{story}</div>{aside}{notes}',
+        f'<body><div class="text-widget"><article>{story}</article></div>{aside}{notes}',
+        f'<body><div class="page with-sidebar"><main class="share">{story}{notes}</main>{aside}</div>',
+        f'<body><article class="post share-buttons">{story}{notes}</article>{aside}',
+        f'<body><div id="story">{story}</div>{aside}{notes}',
+    ):
+        assert main_text(page) == want, page
+
+
 def test_minimum_cut_costs_least():
     rng = random.Random(9)
     for _ in range(200):

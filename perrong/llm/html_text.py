@@ -20,11 +20,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-#: Elements whose content is never shown as text.
-UNSEEN = "script|style|noscript|template|title|textarea|select|iframe|object|svg|math|canvas|audio|video"
+#: Elements whose content is never shown as text.  Formulas are; only the annotations in them are not.
+UNSEEN = (
+    "script|style|noscript|template|title|textarea|select|iframe|object|svg|canvas|audio|video|"
+    "annotation|annotation-xml"
+)
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
+    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})(?![\w:-])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z""",
     re.S | re.I,
 )

@@ -84,6 +84,12 @@ def test_main_text_of_pages():
     assert [main_text(x) for x in (None, "", "<p></p>", "plain words")] == ["", "", "", "plain words"]
 
 
+def test_formulas_stay_in_the_text():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow>{}</semantics></math>"
+    for note in ("", '<annotation encoding="tex">E=m</annotation>', "<annotation-xml><ci>E</ci></annotation-xml>"):
+        assert main_text(f"<article><p>Here {formula.format(note)} holds.</p></article>") == "Here E=m holds."
+
+
 def test_layout_names_around_the_main_text_do_not_drop_it():
     story = "<p>A first paragraph of the story.</p><p>And a second one, which ends it.</p>"
     aside = '<div class="sidebar widget"><p>Other things to read.</p></div>'

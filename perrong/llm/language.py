@@ -4,7 +4,8 @@ For each language, a tree of byte contexts of up to three bytes predicts the
 next byte: by the counts after the longest known context or, through an escape,
 after a shorter one.  A text's code length under a language is the sum of
 -log2 of these probabilities; the language that codes it shortest wins.  The
-statistics are frozen after training, so every code length is looked up.
+statistics are frozen after training, so each distinct byte string of a batch is
+looked up once.
 """
 
 from __future__ import annotations
@@ -14,16 +15,14 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = 3
 UNDETERMINED = "und"
 #: About so many documents of each language are learned from.
 SAMPLE_DOCUMENTS = 3000
-#: Numbers in the model's table of code lengths, which bounds its memory.
-TABLE_CELLS = 6_000_000
-#: Byte strings (context and next byte) counted into the model, most frequent first.
+#: Byte strings (context and next byte) of each language counted into the model, most frequent first.
 MAX_GRAMS = 1_000_000
 #: Bytes that are scored at once.
 SLAB = 1 << 20
@@ -57,70 +56,64 @@ def _count_grams(batches):
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams), pa.array(n)], ["lang", "gram", "n"])
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and where these are."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    hit = np.flatnonzero(keys[at] == wanted)
+    return hit, at[hit]
+
+
 class LanguageModel:
-    """Code lengths of every byte after every known context, for all languages at once.
+    """The known contexts of each language and the bytes after them.
 
-    Bytes never seen in training share one class (0).  ``node_of`` names the
-    longest known context for every triple of classes.
+    ``orders`` has for each context length the sorted contexts with their
+    escape probability, and the sorted contexts with a next byte and its
+    probability.  All keys carry the language's number above 32 bits.
     """
 
     def __init__(self, languages: list[str], grams: np.ndarray, lang: np.ndarray, counts: np.ndarray):
-        self.languages = languages
-        if not languages:
-            return
-        each = [(grams >> 8 * (ORDER - j)) & 255 for j in range(ORDER + 1)]
-        seen = np.unique(np.concatenate(each)) if len(grams) else np.zeros(0, np.int64)
-        self.class_of = np.zeros(256, np.int64)
-        self.class_of[seen] = np.arange(1, len(seen) + 1)
-        k, n_lang = len(seen) + 1, len(languages)
-        part = [self.class_of[x] for x in each]
-        lengths = [np.full((1, k, n_lang), 1 / 256)]  # before any statistics: all bytes alike
-        parents, nodes = np.zeros(1, np.int64), 0
-        room = TABLE_CELLS // (k * n_lang)
-        for order in range(ORDER + 1):
-            context = np.zeros(len(grams), np.int64)
-            for x in part[ORDER - order : ORDER]:
-                context = context * k + x
-            known, where = np.unique(context, return_inverse=True)
-            weight = np.bincount(where, counts, len(known)) if len(known) else np.zeros(0)
-            if len(known) > room:  # the rarest contexts are left to their shorter ones
-                kept = np.sort(np.argsort(-weight, kind="stable")[:room])
-                place = np.full(len(known), -1)
-                place[kept] = np.arange(len(kept))
-                known, where = known[kept], place[where]
-            room -= len(known)
-            if not len(known):
-                break
-            inside = where >= 0
-            after = np.zeros((len(known), k, n_lang))
-            np.add.at(after, (where[inside], part[ORDER][inside], lang[inside]), counts[inside])
-            total, kinds = after.sum(1, keepdims=True), (after > 0).sum(1, keepdims=True)
-            shorter = np.concatenate(lengths)[parents[known % k ** max(0, order - 1)] if order else [0] * len(known)]
-            escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-            lengths.append((after / np.maximum(total + kinds, 1)) + escape * shorter)
-            own = parents.copy() if order == 0 else np.tile(parents, k)
-            own[known] = nodes + 1 + np.arange(len(known))
-            parents, nodes = own, nodes + len(known)
-        self.node_of = np.tile(parents, k**ORDER // len(parents)).astype(np.int32)
-        self.bits = -np.log2(np.concatenate(lengths)).astype(np.float32).reshape(-1, n_lang)
-        self.classes = k
+        self.languages, self.orders = languages, []
+        for order in range(ORDER + 1) if len(grams) else ():
+            strings, where = np.unique(lang << 32 | grams & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+            n = np.bincount(where, counts)
+            contexts, group = np.unique(strings >> 32 << 32 | (strings & 0xFFFFFFFF) >> 8, return_inverse=True)
+            total, kinds = np.bincount(group, n), np.bincount(group)
+            escape, shorter = kinds / (total + kinds), 1 / 256  # before any statistics: all bytes alike
+            if order:
+                _, _, known, chance = self.orders[-1]
+                shorter = chance[np.searchsorted(known, strings >> 32 << 32 | strings & (1 << 8 * order) - 1)]
+            self.orders.append((contexts, escape, strings, n / (total + kinds)[group] + escape[group] * shorter))
+
+    def _bits(self, grams: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Code length of the last byte of ``grams`` under each language, given ``before`` bytes of context."""
+        chance = np.full((len(self.languages), len(grams)), 1 / 256)
+        for order, (contexts, escape, strings, known) in enumerate(self.orders):
+            long = np.flatnonzero(before >= order)
+            string = grams[long] & (1 << 8 * (order + 1)) - 1
+            for i, row in enumerate(chance):
+                hit, at = _find(contexts, i << 32 | string >> 8)
+                row[long[hit]] *= escape[at]
+                inside, at = _find(strings, i << 32 | string[hit])
+                row[long[hit[inside]]] = known[at]
+        return -np.log2(chance.T).astype(np.float32, order="C")
 
     def code_lengths(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Bits of each text (``bounds`` of ``data``) under each language."""
         total = np.zeros((len(bounds) - 1, len(self.languages)))
         for start in range(0, len(data), SLAB):
-            end, back = min(len(data), start + SLAB), min(start, ORDER)
-            symbol = self.class_of[data[start - back : end]]
-            context = np.zeros(end - start, np.int64)
-            for j in range(ORDER, 0, -1):
-                before = np.zeros(end - start, np.int64)
-                lead = max(0, j - back)
-                before[lead:] = symbol[back + lead - j : len(symbol) - j]
-                for i in range(j):  # a text begins without context
-                    first = bounds[:-1] + i - start
-                    before[first[(first >= 0) & (first < len(before))]] = 0
-                context = context * self.classes + before
-            bits = self.bits[self.node_of[context].astype(np.int64) * self.classes + symbol[back:]]
+            end = min(len(data), start + SLAB)
+            gram = np.zeros(end - start, np.int64)
+            for j in range(ORDER, -1, -1):
+                lead = max(0, j - start)
+                gram <<= 8
+                gram[lead:] |= data[start + lead - j : end - j]
+            before = np.full(end - start, ORDER)
+            for i in range(ORDER - 1, -1, -1):  # a text begins without context
+                first = bounds[:-1] + i - start
+                before[first[(first >= 0) & (first < len(before))]] = i
+            gram = before << 32 | gram & (1 << 8 * (before + 1)) - 1
+            distinct, where = np.unique(gram, return_inverse=True)
+            bits = self._bits(distinct & 0xFFFFFFFF, distinct >> 32)[where]
             low, high = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end, "left")
             inside = np.arange(low, high)[bounds[low + 1 : high + 1] > np.maximum(bounds[low:high], start)]
             total[inside] += np.add.reduceat(bits, np.maximum(bounds[inside] - start, 0), axis=0, dtype=np.float64)
@@ -132,15 +125,16 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
 
     About ``sample`` documents of each language are drawn by a hash of their
     doc_id; languages with fewer are used whole.  The counting is distributed;
-    only the MAX_GRAMS most frequent byte strings reach the model.
+    only the MAX_GRAMS most frequent byte strings of each language reach the model.
     """
     known = docs.filter("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 40)) / float(1 << 40)
     drawn = known.join(F.broadcast(sizes), "lang").filter(draw * F.col("rows") < sample)
     grams = drawn.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
-    top = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram")
-    found = top.limit(MAX_GRAMS).toPandas()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    counted = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("place", place)
+    found = counted.filter(F.col("place") <= MAX_GRAMS).drop("place").toPandas()
     languages = sorted(set(found["lang"]))
     code = found["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     return LanguageModel(languages, found["gram"].to_numpy(np.int64), code, found["n"].to_numpy(np.float64))

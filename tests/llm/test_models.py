@@ -47,6 +47,16 @@ def test_code_lengths_follow_the_context_tree():
             assert abs(got[i, k] - want) < 1e-3
 
 
+def test_rare_contexts_of_many_languages_are_kept():
+    rng = np.random.default_rng(3)
+    texts = [bytes(rng.integers(1, 256, 2000, np.uint8)) for _ in range(40)]
+    grams = [int.from_bytes(t[i : i + 4], "big") for t in texts for i in range(len(t) - 3)]
+    lang = np.repeat(np.arange(40), 1997)
+    model = language.LanguageModel([str(i) for i in range(40)], np.array(grams), lang, np.ones(len(grams)))
+    for i in (0, 39):  # each three bytes were seen once, so the next byte has a chance of over a half
+        assert model.code_lengths(np.frombuffer(texts[i], np.uint8), np.array([0, 2000]))[0, i] < 2000 * 1.1
+
+
 def test_language_of_held_out_and_odd_texts(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     found = queries.document_language(spark, root).join(queries.documents(spark, root).select("doc_id", "lang"), "doc_id")

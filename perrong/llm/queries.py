@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perrong.llm import exact_dedup, html_text, language, line_dedup, mixing, near_dedup, pieces, quality, substring_dedup
+from perrong.llm import (
+    exact_dedup,
+    html_text,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    pieces,
+    quality,
+    sharding,
+    substring_dedup,
+)
 from perrong.sources.tables import table_path
 
 
@@ -72,3 +83,12 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as vocabulary pieces, segmented with merge dropout."""
     return pieces.encode_documents(documents(spark, root))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in one of 24 shards of nearly equal size in bytes."""
+    placed = sharding.shard_documents(documents(spark, root), 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

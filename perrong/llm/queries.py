@@ -16,6 +16,7 @@ from perrong.llm import (
     quality,
     sharding,
     substring_dedup,
+    token_alignment,
 )
 from perrong.sources.tables import table_path
 
@@ -92,3 +93,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how common its token pairs are."""
+    return token_alignment.align_documents(documents(spark, root))

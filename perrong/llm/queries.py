@@ -12,6 +12,7 @@ from perrong.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    phrases,
     pieces,
     quality,
     sharding,
@@ -98,3 +99,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How a byte-level and a SentencePiece vocabulary cut every document, and how common its token pairs are."""
     return token_alignment.align_documents(documents(spark, root))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, root))

@@ -23,13 +23,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from perrong.llm.portions import portions
 from perrong.operators.ordering import numbered
 from perrong.session import saved
 
 #: Bytes of text that are split into words together.
-SLAB = 1 << 22
+SLAB = 1 << 21
 #: Different words, and different pairs, that a task holds before it passes their counts on.
-WORDS_HELD, PAIRS_HELD = 1 << 19, 1 << 22
+WORDS_HELD, PAIRS_HELD = 1 << 18, 1 << 21
 #: A tile holds the pairs of 256 left numbers and 256 right ones.
 BITS = 8
 CELLS = 1 << 2 * BITS
@@ -62,7 +63,7 @@ def _word_counts(batches):
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), names, n], ["lang", "word", "n"])
         counts.clear()
 
-    for batch in batches:
+    for batch in portions(batches, SLAB):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             for words in _words(text.as_py()):
                 counts.setdefault(lang, Counter()).update(words)
@@ -94,7 +95,7 @@ def _numbered_words(shared, last: bool, ids: type):
             held["numbers"] = {}
             for lang, word, place in zip(*(held["table"].column(c).to_pylist() for c in ("lang", "word", "place"))):
                 held["numbers"].setdefault(lang, {})[word.encode()] = place
-        for batch in batches:
+        for batch in portions(batches, SLAB):
             found = []
             for lang, text, old in zip(*(batch.column(c) for c in ("lang", "text", "places"))):
                 number = held["numbers"].get(lang.as_py(), {}).get

@@ -25,14 +25,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perrong.llm.portions import portions
 from perrong.session import saved
 
 #: A space that starts a token in both tokenizers: between a non-space and a word.
 CUT = re.compile(r" (?<=[^ ] )(?=\S)")
 #: Characters whose words are looked up together.
-SLAB = 1 << 21
+SLAB = 1 << 20
+#: Bytes of texts that are aligned together.
+PORTION = 1 << 22
 #: Characters of remembered words after which a task starts anew.
-KEPT = 1 << 23
+KEPT = 1 << 22
 #: Counts that travel in one row.
 SLICE = 1 << 18
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]
@@ -136,10 +139,12 @@ class Aligner:
         self.kinds = len(self.a_length) * len(self.b_length)
         self.forget()
 
-    def forget(self) -> None:
+    def forget(self, written: bool = False) -> None:
+        """Start anew; with ``written`` the groups of words are kept as text too."""
+        self.written = written
         self.known: dict[str, int] = {}
         self.kept = 0
-        self.groups: list[str | None] = []
+        self.lossy, self.groups = np.zeros(0, bool), []
         #: Per word: tokens of both kinds, groups, links, distinct pairs.
         self.sizes = np.zeros((0, 5), np.int64)
         self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -170,11 +175,10 @@ class Aligner:
         group_word[group_a] = np.repeat(np.arange(len(new)), n_a)
         n_groups = np.bincount(group_word, minlength=len(new)) if len(shared) else np.zeros(len(new), np.int64)
 
-        text_a, text_b = self._joined(ids_a, group_a, len(shared)), self._joined(ids_b, group_b, len(shared))
-        texts, at = [x + "|" + y for x, y in zip(text_a, text_b)], 0
-        for n, ok in zip(n_groups.tolist(), same):
-            self.groups.append(";".join(texts[at : at + n]) if ok else None)
-            at += n
+        if self.written:
+            text_a, text_b = self._joined(ids_a, group_a, len(shared)), self._joined(ids_b, group_b, len(shared))
+            texts, ends = [x + "|" + y for x, y in zip(text_a, text_b)], np.cumsum(n_groups)
+            self.groups += [";".join(texts[i:j]) for i, j in zip((ends - n_groups).tolist(), ends.tolist())]
 
         # Distinct ids of each group with their number, then every A id with every B id of its group.
         size_a, size_b = len(self.a_length), len(self.b_length)
@@ -186,7 +190,7 @@ class Aligner:
         partner = _ragged(first_b[of_a], width)
         pair = np.repeat(key_a % size_a, width) * size_b + key_b[partner] % size_b
         times, word = np.repeat(times_a, width) * times_b[partner], np.repeat(group_word[of_a], width)
-        order = np.lexsort((pair, word))
+        order = np.argsort(word * self.kinds + pair)
         pair, times, word = pair[order], times[order], word[order]
         first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (word[1:] != word[:-1])])[: len(pair)])
         times = np.add.reduceat(times, first) if len(first) else times
@@ -196,6 +200,7 @@ class Aligner:
 
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.kept += sum(map(len, new))
+        self.lossy = np.concatenate([self.lossy, ~same])
         self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links, n_pairs], 1)])
         self.pairs, self.times = np.concatenate([self.pairs, pair]), np.concatenate([self.times, times])
 
@@ -204,6 +209,9 @@ class Aligner:
         """Number of tokens per word, their ids in turn, and whether they give the word back."""
         n = np.fromiter(map(len, tokens), np.int64, len(tokens))
         ids = np.fromiter(chain.from_iterable(tokens), np.int64, n.sum())
+        if b"".join(map(as_bytes.__getitem__, ids.tolist())) == "".join(words).encode():
+            # Nearly always: no token loses a byte, and none is left over.
+            return n, ids, np.ones(len(n), bool)
         same = [b"".join(map(as_bytes.__getitem__, t)) == w.encode() for t, w in zip(tokens, words)]
         return n, ids, np.array(same, bool)
 
@@ -216,7 +224,7 @@ class Aligner:
     def texts(self, texts) -> list[np.ndarray]:
         """The word numbers of each text; none where a tokenizer would not give back its bytes."""
         if self.kept > KEPT:
-            self.forget()
+            self.forget(self.written)
         found, held, sizes, waiting = [[] for _ in texts], [], [], 0
         owners = []
 
@@ -243,15 +251,16 @@ class Aligner:
         look_up()
         none = np.zeros(0, np.int64)
         found = [np.concatenate(f) if len(f) > 1 else f[0] if f else none for f in found]
-        lossy = np.array([g is None for g in self.groups], bool)
-        return [none if len(f) and lossy[f].any() else f for f in found]
+        return [none if len(f) and self.lossy[f].any() else f for f in found]
 
 
-def _aligner(shared) -> Aligner:
+def _aligner(shared, written: bool) -> Aligner:
     """The aligner of this worker process, kept from task to task."""
     held = shared.value
     if "aligner" not in held:
         held["aligner"] = Aligner(held["byte_level"], held["pieces"])
+    if held["aligner"].written != written:
+        held["aligner"].forget(written)
     return held["aligner"]
 
 
@@ -259,8 +268,8 @@ def _linked_pairs(shared):
     """Maps batches of texts to the different linked pairs of each."""
 
     def run(batches):
-        aligner = _aligner(shared)
-        for batch in batches:
+        aligner = _aligner(shared, written=False)
+        for batch in portions(batches, PORTION):
             texts = aligner.texts(batch.column("text").to_pylist())
             n = aligner.sizes[:, 4]
             text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -320,11 +329,11 @@ def _look_up(shared, numbers):
     """Maps batches of texts to their figures; those on counts are added to what is there."""
 
     def run(batches):
-        aligner, held = _aligner(shared), numbers.value
+        aligner, held = _aligner(shared, written=True), numbers.value
         pair_hash, counts, size_b = _pair_hash(held), held["counts"], len(aligner.b_length)
         best = np.zeros(len(aligner.a_length), np.int64)
         np.maximum.at(best, pair_hash.keys // size_b, counts)
-        for batch in batches:
+        for batch in portions(batches, PORTION):
             texts = aligner.texts(batch.column("text").to_pylist())
             n, place = aligner.sizes[:, 4], pair_hash.find(aligner.pairs)
             count = np.where(place >= 0, counts[place] if len(counts) else 0, 0)

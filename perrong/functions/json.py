@@ -14,7 +14,7 @@ Two parsers serve two needs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from perrong.schemas import OBSERVATION, OBSERVATION_FIELDS
@@ -44,13 +44,13 @@ def decode_observation(text: Column) -> Column:
     return F.from_json(F.when(is_json_object(text), text), OBSERVATION, {"mode": "PERMISSIVE"})
 
 
-def encode_observation() -> Column:
-    """UTF-8 JSON bytes of the seven fields of the current row.
+def encode_observation(*more: str) -> Column:
+    """UTF-8 JSON bytes of the seven fields of the current row, and of ``more`` columns after them.
 
     Null fields are written as JSON null and text is written as is (no
     escaping of non-ASCII letters), so decoding gives the row back exactly.
     """
-    record = F.struct(*[F.col(c) for c in OBSERVATION_FIELDS])
+    record = F.struct(*[F.col(c) for c in [*OBSERVATION_FIELDS, *more]])
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
 
 
@@ -60,7 +60,12 @@ def parse_variant(text: Column) -> Column:
     Spark's JSON readers stop after the first value and ignore what follows.
     The text is therefore parsed as the first of two array items: anything
     after the value breaks the array or adds to it.
+
+    Objects that repeat a key are valid JSON; the last value counts.  Spark
+    rejects them unless the session says otherwise, so this sets
+    ``spark.sql.variant.allowDuplicateKeys`` for the session.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
     items = F.try_variant_get(framed, "$", "array<variant>")
 

@@ -28,11 +28,11 @@ POSITION = ["topic", "partition", "offset"]
 OFFSET_BUCKET = 100_000
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """One row per message row: its position and the seven decoded fields."""
+def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per message row: its position, the columns to ``carry`` and the seven decoded fields."""
     rec = decode_observation(message_text(F.col("value")))
     return messages.select(
-        *POSITION, *[rec.getField(c).alias(c) for c in OBSERVATION_FIELDS]
+        *POSITION, *carry, *[rec.getField(c).alias(c) for c in OBSERVATION_FIELDS]
     )
 
 

@@ -7,10 +7,12 @@ input adds nothing.  Nothing here deletes or overwrites existing files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from perrong.operators.ordering import numbered
 
@@ -45,3 +47,36 @@ def append_arrivals(
     if sort_by:
         new = new.sortWithinPartitions(*sort_by)
     new.write.mode("append").parquet(path)
+
+
+#: What is known of every batch in a log of batches: its folder and the greatest number up to its end.
+BATCHES = StructType(
+    [StructField("batch", LongType()), StructField("folder", StringType()), StructField("last", LongType())]
+)
+
+
+def append_batch(rows: DataFrame, path: str, batch: int, order: list[str], number: str = "ingest_seq") -> None:
+    """Append a micro-batch to the log of batches at ``path``, numbered on from the last one by ``order``.
+
+    ``batch`` rises from batch to batch of the one query that writes the log.  A
+    record of finished batches tells where numbers go on, so no old row is read.
+    A batch counts from the moment it is recorded: one that runs again after
+    that adds nothing, and what an interrupted one left behind is never read.
+    """
+    spark = rows.sparkSession
+    done = read_if_exists(spark, f"{path}/batches", BATCHES)
+    newest, last = done.agg(F.max("batch"), F.max("last")).first() if done is not None else (None, 0)
+    if newest is not None and newest >= batch:
+        return
+    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    new = numbered(rows, [F.col(c) for c in order], number)
+    new.withColumn(number, F.col(number).cast("long") + last).write.parquet(folder)
+    last = spark.read.parquet(folder).agg(F.max(number)).first()[0] or last
+    record = spark.createDataFrame([(batch, folder, last)], BATCHES)
+    record.coalesce(1).write.mode("append").parquet(f"{path}/batches")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that :func:`append_batch` finished writing to ``path``."""
+    folders = [r["folder"] for r in spark.read.schema(BATCHES).parquet(f"{path}/batches").collect()]
+    return spark.read.parquet(*folders)

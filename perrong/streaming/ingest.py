@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perrong.operators.messages import POSITION, decode_messages
 from perrong.operators.snapshots import ARRIVAL, flatten
-from perrong.sources.sinks import append_arrivals
+from perrong.sources.sinks import append_batch
 from perrong.streaming.common import Trigger, append_files, start
 
 
@@ -47,13 +47,13 @@ def snapshot_ingest(
     """Flatten snapshots as they land and append the observations to the log.
 
     A snapshot delivered twice or landed late contributes once: snapshot ids
-    already seen are kept in checkpointed state.  A re-run batch adds nothing,
-    as rows in the log are known by snapshot and position.
+    already seen are kept in checkpointed state.  A re-run batch adds nothing.
+    Read the log with :func:`perrong.sources.sinks.read_batches`.
     """
     unique = snapshots.dropDuplicates(["snapshot_id"])
     rows = flatten(unique, on_invalid, deduplicate=False)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_arrivals(batch, log_path, ["snapshot_id", "position"], ARRIVAL)
+        append_batch(batch, log_path, batch_id, ARRIVAL)
 
     return start(rows.writeStream.foreachBatch(append), checkpoint, trigger, None)

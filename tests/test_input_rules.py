@@ -18,7 +18,7 @@ from perrong.operators.snapshots import ARRIVAL, cancellation_report, flatten, l
 from perrong.schemas import TABLES
 from perrong.sources.sinks import append_arrivals
 
-GOOD = [b'{"line":"a"}', b' {"line":"a"}\n', b'{"line":"a","x":[1,{"y":null}]}']
+GOOD = [b'{"line":"a"}', b' {"line":"a"}\n', b'{"line":"a","x":[1,{"y":null}]}', b'{"line":"b","line":"a"}']
 BAD = [
     b"{'line':'a'}", b'{"line":"a"} more', b'{"line":"a"}{"line":"b"}', b'{"line":"a"},{"line":"b"}', b'{"line":"\xff"}',
     b'{"line":NaN}', b'{"line":"a\nb"}', b'{"line":"a"}]', b'["a"]', b'"a"', b"null", b"", None,
@@ -35,7 +35,7 @@ def test_report_decoder_and_quarantine_agree_on_json(spark):
     decoded, quarantined = split_decodable(messages)
     assert {r["offset"] for r in decoded.collect()} == good
     assert {r["offset"] for r in quarantined.collect()} == set(range(len(GOOD), len(rows)))
-    assert {r["field_name"]: r["messages"] for r in field_discovery(messages).collect()} == {"line": 3, "x": 1}
+    assert {r["field_name"]: r["messages"] for r in field_discovery(messages).collect()} == {"line": 4, "x": 1}
 
 
 def board(n, **more):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from perrong.operators import board, history, messages
 from perrong.schemas import BOARD_SNAPSHOTS, DEPARTURE_LOG, DEPARTURE_MESSAGES
+from perrong.sources.sinks import append_batch, read_batches
 from perrong.sources.tables import stream_folder
 from perrong.streaming import ingest, live
 from perrong.streaming.common import Trigger
@@ -163,11 +164,25 @@ def test_snapshot_stream_counts_copies_once(spark):
                 stream_folder(spark, src, "board_snapshots"), f"{base}/log", f"{base}/ck"
             )
         )
-    rows = spark.read.parquet(f"{base}/log").collect()
+    rows = read_batches(spark, f"{base}/log").collect()
     assert sorted((r.snapshot_id, r.position, r.delay_seconds) for r in rows) == [(1, 0, 5), (2, 0, 5)]
     assert len({r.ingest_seq for r in rows}) == 2
 
 
+def test_appended_batches_are_numbered_on_and_count_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='stream-')}/log"
+    batch = lambda *names: spark.createDataFrame([(n,) for n in names], "name string").repartition(2)
+    append_batch(batch("b", "a"), path, 0, ["name"])
+    append_batch(batch(), path, 1, ["name"])
+    # An interrupted batch leaves rows that no record names.
+    batch("half", "written").write.parquet(f"{path}/rows/interrupted")
+    append_batch(batch("d", "c", "c"), path, 5, ["name"])
+    append_batch(batch("d", "c", "c"), path, 5, ["name"])
+    append_batch(batch("b", "a"), path, 0, ["name"])
+    got = sorted((r["ingest_seq"], r["name"]) for r in read_batches(spark, path).collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "c"), (5, "d")]
+
+
 @pytest.mark.parametrize("every", ["1 second"])
 def test_processing_time_trigger_starts(spark, every):
     base = tempfile.mkdtemp(prefix="stream-")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perrong.plans.snapshots import _ELEMENTS
 from perrong.plans.streams import FILES_PER_BATCH, run_to_end
 from perrong.session import run_dir
+from perrong.sources.sinks import read_batches
 from perrong.sources.tables import stream_table
 from perrong.streaming import feed
 
@@ -23,7 +24,7 @@ def feed_to_boards(spark: SparkSession, root: str, state_path: str | None = None
     run_to_end(feed.publish_boards(snapshots, f"{base}/topic", f"{base}/published"))
     run_to_end(feed.store_messages(feed.published(spark, f"{base}/topic"), f"{base}/log", f"{base}/stored"))
     boards = f"{run_dir(spark, 'feed_to_boards')}/boards"
-    feed.every_board(spark.read.parquet(f"{base}/log")).sortWithinPartitions("stop_id").write.parquet(boards)
+    feed.every_board(read_batches(spark, f"{base}/log")).sortWithinPartitions("stop_id").write.parquet(boards)
     return spark.read.parquet(boards)
 
 

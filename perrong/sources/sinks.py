@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -49,11 +49,29 @@ def append_arrivals(
     new.write.mode("append").parquet(path)
 
 
-#: What is known of every batch in a log of batches: its folder and the greatest number up to its end.
+#: What is known of every finished batch: the folder of its rows, the greatest number
+#: given so far, and the folder with the topic positions stored so far.
 BATCHES = StructType(
-    [StructField("batch", LongType()), StructField("folder", StringType()), StructField("last", LongType())]
+    [
+        StructField("batch", LongType()),
+        StructField("rows", StringType()),
+        StructField("last", LongType()),
+        StructField("positions", StringType()),
+    ]
 )
 
+#: Offsets whose ranges are kept apart, so that they can be looked up by bucket.
+OFFSET_BUCKET = 1_000_000
+
+
+def _newest_batch(spark: SparkSession, path: str) -> Row | None:
+    done = read_if_exists(spark, f"{path}/batches", BATCHES)
+    return done.agg(F.max(F.struct(*BATCHES.names)).alias("newest")).first()["newest"] if done is not None else None
+
+
+def _record(spark: SparkSession, path: str, *batch) -> None:
+    spark.createDataFrame([batch], BATCHES).coalesce(1).write.mode("append").parquet(f"{path}/batches")
+
 
 def append_batch(rows: DataFrame, path: str, batch: int, order: list[str], number: str = "ingest_seq") -> None:
     """Append a micro-batch to the log of batches at ``path``, numbered on from the last one by ``order``.
@@ -64,19 +82,54 @@ def append_batch(rows: DataFrame, path: str, batch: int, order: list[str], numbe
     that adds nothing, and what an interrupted one left behind is never read.
     """
     spark = rows.sparkSession
-    done = read_if_exists(spark, f"{path}/batches", BATCHES)
-    newest, last = done.agg(F.max("batch"), F.max("last")).first() if done is not None else (None, 0)
-    if newest is not None and newest >= batch:
+    newest = _newest_batch(spark, path)
+    if newest and newest["batch"] >= batch:
         return
-    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    last, folder = newest["last"] if newest else 0, f"{path}/rows/{uuid.uuid4().hex}"
     new = numbered(rows, [F.col(c) for c in order], number)
     new.withColumn(number, F.col(number).cast("long") + last).write.parquet(folder)
     last = spark.read.parquet(folder).agg(F.max(number)).first()[0] or last
-    record = spark.createDataFrame([(batch, folder, last)], BATCHES)
-    record.coalesce(1).write.mode("append").parquet(f"{path}/batches")
+    _record(spark, path, batch, folder, last, None)
+
+
+def append_new_positions(messages: DataFrame, path: str, batch: int) -> None:
+    """Append a micro-batch of topic rows like :func:`append_batch`, each topic position only once.
+
+    Positions stored so far are kept as ranges of offsets, cut every
+    ``OFFSET_BUCKET`` offsets: a topic without gaps needs one range for a million
+    messages, however long it runs.
+    """
+    spark = messages.sparkSession
+    newest = _newest_batch(spark, path)
+    if newest and newest["batch"] >= batch:
+        return
+    rows, known = messages.dropDuplicates(["topic", "partition", "offset"]), None
+    if newest:
+        known = spark.read.parquet(newest["positions"])
+        at = [rows[c].eqNullSafe(known[c]) for c in ("topic", "partition")]
+        at.append(F.floor(rows["offset"] / OFFSET_BUCKET) == known["bucket"])
+        at.append(rows["offset"].between(known["first"], known["last"]))
+        rows = rows.join(known, at, "left_anti")
+    folder, positions = f"{path}/rows/{uuid.uuid4().hex}", f"{path}/positions/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    new = spark.read.parquet(folder).select(
+        "topic", "partition", F.floor(F.col("offset") / OFFSET_BUCKET).alias("bucket"),
+        F.col("offset").alias("first"), F.col("offset").alias("last"),
+    )
+    merged_ranges(new.unionByName(known) if known is not None else new).write.parquet(positions)
+    _record(spark, path, batch, folder, 0, positions)
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges (first to last) that touch or overlap within a bucket, as one."""
+    bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("first", "last")
+    before = F.max("last").over(bucket.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int")
+    runs = ranges.withColumn("apart", apart).withColumn("run", F.sum("apart").over(bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = runs.groupBy("topic", "partition", "bucket", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return merged.drop("run")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows that :func:`append_batch` finished writing to ``path``."""
-    folders = [r["folder"] for r in spark.read.schema(BATCHES).parquet(f"{path}/batches").collect()]
-    return spark.read.parquet(*folders)
+    """All rows of the finished batches at ``path``."""
+    return spark.read.parquet(*[r["rows"] for r in spark.read.schema(BATCHES).parquet(f"{path}/batches").collect()])

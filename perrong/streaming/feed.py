@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perrong.functions.json import encode_observation, message_text
 from perrong.operators.board import board_order
-from perrong.operators.messages import POSITION, decode_messages
+from perrong.operators.messages import decode_messages
 from perrong.operators.ordering import numbered
 from perrong.operators.snapshots import ARRIVAL, flatten
 from perrong.schemas import DEPARTURE_MESSAGES, KEY
 from perrong.session import saved
 from perrong.sources.sinks import append_batch
-from perrong.streaming.common import Trigger, append_files, start
+from perrong.streaming.common import Trigger, start
+from perrong.streaming.ingest import once_per_position
 
 #: Where an observation comes from; messages carry it beside the seven fields.
 ORIGIN = ["snapshot_id", "position"]
@@ -66,10 +67,9 @@ def store_messages(
 ) -> StreamingQuery:
     """Append each message once to the log: its position, time and origin, and the seven fields."""
     origin = F.from_json(message_text(F.col("value")), "snapshot_id long, position int")
-    unique = messages.dropDuplicates(POSITION).withColumn("origin", origin)
-    rows = decode_messages(unique, carry=("timestamp", "origin"))
+    rows = decode_messages(messages.withColumn("origin", origin), carry=("timestamp", "origin"))
     rows = rows.withColumn("polled_at", F.col("timestamp")).select("*", "origin.*").drop("timestamp", "origin")
-    return start(append_files(rows, log_path), checkpoint, trigger)
+    return start(once_per_position(rows, log_path), checkpoint, trigger)
 
 
 def every_board(log: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from perrong.operators.messages import POSITION, decode_messages
+from perrong.operators.messages import decode_messages
 from perrong.operators.snapshots import ARRIVAL, flatten
-from perrong.sources.sinks import append_batch
+from perrong.sources.sinks import append_batch, append_new_positions
 from perrong.streaming.common import Trigger, append_files, start
 
 
@@ -29,12 +29,20 @@ def message_ingest_once(
 ) -> StreamingQuery:
     """Like :func:`message_ingest`, but each topic position lands only once.
 
-    Seen positions are kept in checkpointed state, so a copy delivered in a
-    later batch than its original is dropped.
+    Stored positions are kept beside the log as ranges of offsets, so a copy
+    delivered in a later batch than its original is dropped.  Read the log with
+    :func:`perrong.sources.sinks.read_batches`.
     """
-    unique = messages.dropDuplicates(POSITION)
-    rows = decode_messages(unique)
-    return start(append_files(rows, log_path), checkpoint, trigger, None)
+    return start(once_per_position(decode_messages(messages), log_path), checkpoint, trigger, None)
+
+
+def once_per_position(rows: DataFrame, log_path: str) -> DataStreamWriter:
+    """Append the rows of a topic stream whose position is not in the log yet."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_positions(batch, log_path, batch_id)
+
+    return rows.writeStream.foreachBatch(append)
 
 
 def snapshot_ingest(

@@ -62,4 +62,4 @@ def test_landing_order_and_interruptions_change_nothing(spark, tmp_path):
     messages = read_batches(spark, f"{base}/topic").collect()
     assert sorted(m["offset"] for m in messages) == list(range(1, len(messages) + 1))
     assert rows_of(feed_to_boards(spark, root, base)) == want
-    assert read_batches(spark, f"{base}/topic").count() == len(messages) == spark.read.parquet(f"{base}/log").count()
+    assert read_batches(spark, f"{base}/topic").count() == len(messages) == read_batches(spark, f"{base}/log").count()

@@ -6,6 +6,7 @@ Rows are small invented observations and messages built by the tests.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from datetime import datetime, timedelta
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from perrong.operators import board, history, messages
 from perrong.schemas import BOARD_SNAPSHOTS, DEPARTURE_LOG, DEPARTURE_MESSAGES
-from perrong.sources.sinks import append_batch, read_batches
+from perrong.sources.sinks import append_batch, append_new_positions, read_batches
 from perrong.sources.tables import stream_folder
 from perrong.streaming import ingest, live
 from perrong.streaming.common import Trigger
@@ -148,10 +149,25 @@ def test_topic_dedup_drops_later_copies(spark):
                 stream_folder(spark, src, "departure_messages"), f"{base}/log", f"{base}/ck"
             )
         )
-    got = sorted(r.offset for r in spark.read.parquet(f"{base}/log").collect())
+    got = sorted(r.offset for r in read_batches(spark, f"{base}/log").collect())
     assert got == [0, 1, 2, 3]
 
 
+def test_stored_positions_stay_few_ranges(spark):
+    rng, path = random.Random(6), f"{tempfile.mkdtemp(prefix='stream-')}/log"
+    offsets = list(range(999_900, 1_000_100)) + [5]
+    rng.shuffle(offsets)
+    sent = []
+    for number in range(4):
+        sent = offsets[number * 60 :][:60] + rng.choices(sent or offsets, k=20)
+        append_new_positions(_messages(spark, sent), path, number)
+    done = {r["offset"] for r in read_batches(spark, path).collect()}
+    assert read_batches(spark, path).count() == len(done) == 201
+    newest = spark.read.parquet(f"{path}/batches").orderBy(F.desc("batch")).first()
+    ranges = spark.read.parquet(newest["positions"]).select("first", "last").collect()
+    assert sorted(map(tuple, ranges)) == [(5, 5), (999_900, 999_999), (1_000_000, 1_000_099)]
+
+
 def test_snapshot_stream_counts_copies_once(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     src = f"{base}/src"

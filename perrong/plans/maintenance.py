@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perrong.operators import archive
 from perrong.operators import maintenance as ops
 from perrong.session import run_dir
 from perrong.sources.tables import read_table
@@ -44,6 +45,35 @@ def departure_state_merge(
     return spark.read.parquet(f"{base}/v1")
 
 
+def log_day_archive(
+    spark: SparkSession, root: str, before: str = "2026-03-09", archive_path: str | None = None
+) -> DataFrame:
+    """Archive the service days before a date and return the archive's manifest.
+
+    ``archive_path`` keeps the archive and the live log from run to run.
+    """
+    path = archive_path or run_dir(spark, "log_day_archive")
+    archive.archive_days(read_table(spark, root, "departure_log"), path, before)
+    target = f"{run_dir(spark, 'log_day_archive')}/manifest"
+    archive.manifest(archive.archived_log(spark, path)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+# Rows, departures and arrival numbers per service day before 9 March 2026.
+LOG_DAY_ARCHIVE_SQL = """
+WITH d AS (
+  SELECT left(scheduled, 10) AS service_date, stop_id, operator, line, destination, scheduled, ingest_seq
+  FROM departure_log
+  WHERE regexp_full_match(scheduled,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
+    AND left(scheduled, 10) < '2026-03-09')
+SELECT service_date, CAST(sum(n) AS BIGINT) AS "rows", count(*) AS departures,
+       min(first) AS first_ingest_seq, max(last) AS last_ingest_seq
+FROM (SELECT service_date, count(*) AS n, min(ingest_seq) AS first, max(ingest_seq) AS last
+      FROM d GROUP BY service_date, stop_id, operator, line, destination, scheduled)
+GROUP BY service_date
+"""
+
 # Newest row and count per stop and departure key.
 LOG_COMPACTION_SQL = """
 WITH r AS (

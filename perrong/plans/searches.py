@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perrong.operators import catalogue_build
 from perrong.operators import searches as ops
+from perrong.session import run_dir
 from perrong.sources.tables import read_table
 
 
@@ -27,6 +29,19 @@ def search_query_popularity(spark: SparkSession, root: str) -> DataFrame:
     return ops.query_popularity(_responses(spark, root))
 
 
+def stop_catalogue_build(spark: SparkSession, root: str, earlier_path: str | None = None) -> DataFrame:
+    """Write a catalogue of every stop that a recorded search answer shows, and return it.
+
+    ``earlier_path`` names a catalogue table of other answers to merge with.
+    """
+    found = catalogue_build.catalogue_of(_responses(spark, root))
+    if earlier_path:
+        found = catalogue_build.merged_catalogues(spark.read.parquet(earlier_path), found)
+    target = f"{run_dir(spark, 'stop_catalogue_build')}/catalogue"
+    found.write.parquet(target)
+    return catalogue_build.catalogue_values(spark.read.parquet(target))
+
+
 # Usable answers and their group arrays, one row per group with its position.
 _GROUPS = """
 a AS (

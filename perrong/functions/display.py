@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time forms the feed uses: local wall time, UTC with a
 # trailing Z, or an explicit +HH:MM / -HH:MM offset.
-LOCAL_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-ZULU_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-OFFSET_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+LOCAL_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+ZULU_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
+OFFSET_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]([01]\d|2[0-3]):[0-5]\d\z"
 
 # All forms that are shown: seconds and their fraction may be missing, and an
 # offset may lack its colon or its minutes.

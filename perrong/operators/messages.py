@@ -127,6 +127,42 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """Per distinct observation: its number of messages and of log rows.
+
+    Copies of a message count once.  Observations are equal when all seven
+    fields are, null equal to null.
+    """
+    sent = decode_messages(distinct_positions(messages, ["value"])).select(
+        *OBSERVATION_FIELDS, F.lit(1).alias("message"), F.lit(0).alias("row")
+    )
+    kept = log.select(*OBSERVATION_FIELDS, F.lit(0).alias("message"), F.lit(1).alias("row"))
+    return sent.unionByName(kept).groupBy(*OBSERVATION_FIELDS).agg(
+        F.sum("message").alias("messages"), F.sum("row").alias("stored")
+    )
+
+
+def missing_observations(counts: DataFrame, step: int = 1000) -> DataFrame:
+    """The observations of :func:`reconciliation` that the log lacks, each as often as it is missing."""
+    missing = counts.withColumn("missing", F.col("messages") - F.col("stored")).filter("missing > 0")
+    # In two steps, so that no row carries a long list.
+    blocks = missing.withColumn("start", F.explode(F.expr(f"sequence(1, missing, {step})")))
+    return blocks.withColumn("copy", F.explode(F.expr(f"sequence(start, least(missing, start + {step - 1}))"))).select(
+        *OBSERVATION_FIELDS
+    )
+
+
+def reconciled_stops(counts: DataFrame) -> DataFrame:
+    """Per stop: messages, log rows, and how many of them the other side lacks."""
+    more = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    return counts.groupBy("stop_id").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("stored").alias("stored"),
+        more("messages", "stored").alias("missing"),
+        more("stored", "messages").alias("surplus"),
+    )
+
+
 def split_decodable(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct positions into decodable rows and undecodable raw messages.
 

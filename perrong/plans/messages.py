@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perrong.operators import messages as ops
-from perrong.session import run_dir
+from perrong.session import run_dir, saved
 from perrong.sources.tables import read_table
 from perrong.sources.topic import write_topic
 
@@ -88,6 +88,15 @@ def message_quarantine(
     return spark.read.parquet(target)
 
 
+def topic_log_reconciliation(spark: SparkSession, root: str, missing_path: str | None = None) -> DataFrame:
+    """Compare the topic with the log, stop by stop, and write the observations that never reached the log."""
+    messages, log = (read_table(spark, root, t) for t in ("departure_messages", "departure_log"))
+    counts = saved(ops.reconciliation(messages, log), "topic_log_reconciliation")
+    target = missing_path or f"{run_dir(spark, 'topic_log_reconciliation')}/missing"
+    ops.missing_observations(counts).write.parquet(target)
+    return ops.reconciled_stops(counts)
+
+
 # Every message row decoded with the seven-field rules.
 MESSAGE_BACKFILL_SQL = r"""
 WITH m AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perrong.operators import archive
+from perrong.operators import archive, departure_table
 from perrong.operators import maintenance as ops
 from perrong.session import run_dir
 from perrong.sources.tables import read_table
@@ -59,6 +59,24 @@ def log_day_archive(
     return spark.read.parquet(target)
 
 
+def departure_table_build(
+    spark: SparkSession, root: str, feed_tz: str = "Europe/Stockholm", earlier_path: str | None = None
+) -> DataFrame:
+    """Write a table of departures for analysis, and the log rows it can't place, and return it with stop names.
+
+    ``earlier_path`` names a departure table of earlier log rows to merge with.
+    """
+    base, log = run_dir(spark, "departure_table_build"), read_table(spark, root, "departure_log")
+    table = departure_table.departure_table(log, feed_tz)
+    if earlier_path:
+        table = departure_table.merged_departures(spark.read.parquet(earlier_path), table)
+    table.write.parquet(f"{base}/departures")
+    departure_table.unplaced_rows(log, feed_tz).write.parquet(f"{base}/unplaced")
+    return departure_table.with_stop_names(
+        spark.read.parquet(f"{base}/departures"), read_table(spark, root, "stop_areas")
+    )
+
+
 # Rows, departures and arrival numbers per service day before 9 March 2026.
 LOG_DAY_ARCHIVE_SQL = """
 WITH d AS (

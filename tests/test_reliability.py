@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perrong.operators import reliability
+from perrong.operators.departure_table import departure_table, merged_departures, unplaced_rows
 from perrong.operators.messages import missing_observations, reconciled_stops, reconciliation
 from perrong.schemas import OBSERVATION_FIELDS, TABLES
 from perrong.sources.tables import read_table
@@ -78,6 +79,30 @@ def test_announced_delays(log):
     assert all(got[m] == pytest.approx(want[m]) and got[m][0] == want[m][0] for m in want)
 
 
+def test_departure_table(spark, log):
+    groups, clean = defaultdict(list), lambda s: (s or "").strip() or None
+    rows = rows_of_log(log)
+    for r in rows:
+        at = instant(r["scheduled"])
+        if r["stop_id"] is not None and at:
+            names = [clean(r[c]) for c in KEY[:3]]
+            groups[r["stop_id"], at, *[n and n.lower() for n in names]].append((names, r))
+    want = set()
+    for (stop, at, *_), found in groups.items():
+        (names, newest), times = found[-1], [r["us"] for _, r in found]
+        due = instant(newest["realtime"])
+        seconds = [t and int(t.timestamp()) for t in (at, due)]
+        want.add((stop, *names, *seconds, newest["delay_seconds"], len(found), min(times), max(times)))
+    table = departure_table(log)
+    assert unplaced_rows(log).count() + sum(r["observations"] for r in table.collect()) == len(rows)
+    parts = [departure_table(log.filter(f"ingest_seq % 2 = {k}")) for k in (1, 0)]
+    for built in table, merged_departures(*parts):
+        times = [F.unix_seconds(c) for c in ("scheduled_at", "expected_at")] + ["delay_seconds", "observations"]
+        times += [F.unix_micros(c) for c in ("first_seen_at", "last_seen_at")]
+        got = built.select("stop_id", *KEY[:3], *times).collect()
+        assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
 def test_headways(log):
     lines = defaultdict(list)
     for (stop, operator, line, destination, scheduled), rows in by_departure(rows_of_log(log)).items():

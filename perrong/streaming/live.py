@@ -1,16 +1,19 @@
 """Live state kept up to date as log rows stream in.
 
-The queries hold state per key without a watermark: the log may deliver rows
-late and out of order, and none may be dropped, so state grows with the
-number of keys.  Use the RocksDB state store provider on large deployments.
-
-Change logs grow with every batch.  :func:`compact_changes` writes the newest
-change of every key to a new table now and then; :func:`with_compacted` reads
-that table and only the batches after it.
+Every micro-batch is summed up by itself -- rows and newest row per key -- and
+appended to a log of changes; the current state is what all batches add up to.
+No state is held between batches, however many departures there have been, and
+rows may arrive late and in any order.
+
+Change logs grow with every batch.  :func:`compact_changes` adds up old batches in
+a new table now and then; :func:`with_compacted` reads that table and only the
+batches after it.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perrong.operators.board import summarize
 from perrong.operators.history import arrival_bucket, change_events
-from perrong.operators.latest import latest_per_key
 from perrong.operators.sequence import previous_within
 from perrong.schemas import KEY
 from perrong.sources.sinks import read_if_exists
@@ -27,36 +29,50 @@ from perrong.streaming.common import Trigger, change_log, start
 STATE_KEY = ["stop_id", *KEY]
 
 
+class Changes(NamedTuple):
+    """What a change log holds per key and batch: a row count and, with ``newest``, the newest row's fields."""
+
+    keys: list[str]
+    count: str
+    newest: list[str]
+
+
+BOARD_CHANGES = Changes(STATE_KEY, "observations", ["ingest_seq", "realtime", "delay_seconds"])
+SUMMARY_CHANGES = Changes(KEY, "rows", ["ingest_seq", "delay_seconds"])
+RATE_CHANGES = Changes(["stop_id", "window_start"], "rows", [])
+
+
+def _follow(rows: DataFrame, log: Changes, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Append what every micro-batch of ``rows`` adds to the change log at ``path``."""
+
+    def summed(batch: DataFrame) -> DataFrame:
+        newest = [F.max(F.struct(*log.newest)).alias("newest")] if log.newest else []
+        return batch.groupBy(*log.keys).agg(F.count(F.lit(1)).alias(log.count), *newest)
+
+    return start(change_log(rows, path, summed), checkpoint, trigger)
+
+
+def added_up(changes: DataFrame, log: Changes) -> DataFrame:
+    """One row per key: its rows over all batches, its newest row and the last batch that had it.
+
+    A batch that ran again wrote its rows again; they count once.
+    """
+    newest = [F.max("newest").alias("newest")] if log.newest else []
+    batches = changes.groupBy(*log.keys, "batch_id").agg(F.max(log.count).alias(log.count), *newest)
+    return batches.groupBy(*log.keys).agg(F.sum(log.count).alias(log.count), *newest, F.max("batch_id").alias("batch_id"))
+
+
 def live_board(
     log: DataFrame, changes_path: str, checkpoint: str, trigger: Trigger = Trigger()
 ) -> StreamingQuery:
-    """Keep the newest row and row count of every (stop, departure) key.
-
-    ``max`` of a struct led by ``ingest_seq`` does not depend on arrival
-    order, so out-of-order delivery gives the same final state.
-    """
-    state = log.groupBy(*STATE_KEY).agg(
-        F.max(F.struct("ingest_seq", "realtime", "delay_seconds")).alias("newest"),
-        F.count(F.lit(1)).alias("observations"),
-    )
-    return start(change_log(state, changes_path), checkpoint, trigger, None)
+    """Keep the newest row and row count of every (stop, departure) key."""
+    return _follow(log, BOARD_CHANGES, changes_path, checkpoint, trigger)
 
 
 def board_state(changes: DataFrame) -> DataFrame:
-    """Current state from a live-board change log: the newest change per key.
-
-    A key's row count only grows, so its newest change is the one with the
-    most observations.
-    """
-    latest = changes.groupBy(*STATE_KEY).agg(
-        F.max(F.struct("observations", "newest")).alias("c")
-    )
-    return latest.select(
-        *STATE_KEY,
-        F.col("c.newest.realtime").alias("realtime"),
-        F.col("c.newest.delay_seconds").alias("delay_seconds"),
-        F.col("c.newest.ingest_seq").alias("ingest_seq"),
-        F.col("c.observations").alias("observations"),
+    """Current state of every departure at every stop from a live-board change log."""
+    return added_up(changes, BOARD_CHANGES).select(
+        *STATE_KEY, "newest.realtime", "newest.delay_seconds", "newest.ingest_seq", "observations"
     )
 
 
@@ -64,58 +80,36 @@ def live_summary(
     log: DataFrame, changes_path: str, checkpoint: str, trigger: Trigger = Trigger()
 ) -> StreamingQuery:
     """Keep per departure key the row count and newest delay, for the summary."""
-    state = log.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.struct("ingest_seq", "delay_seconds")).alias("newest"),
-    )
-    return start(change_log(state, changes_path), checkpoint, trigger, None)
+    return _follow(log, SUMMARY_CHANGES, changes_path, checkpoint, trigger)
 
 
 def summary_from_changes(changes: DataFrame) -> DataFrame:
     """All-stops board summary from the live-summary change log."""
-    latest = changes.groupBy(*KEY).agg(F.max(F.struct("rows", "newest")).alias("c"))
-    per_key = latest.select(
-        *KEY,
-        F.col("c.rows").alias("rows"),
-        F.col("c.newest.delay_seconds").alias("last_delay"),
-    )
-    return summarize(per_key)
+    per_key = added_up(changes, SUMMARY_CHANGES)
+    return summarize(per_key.select(*KEY, "rows", F.col("newest.delay_seconds").alias("last_delay")))
 
 
 def ingest_rate(
     log: DataFrame, changes_path: str, checkpoint: str, trigger: Trigger = Trigger()
 ) -> StreamingQuery:
-    """Count stored rows per stop and UTC minute of ``ingested_at``.
-
-    There is no watermark, so a late row still updates its minute.
-    """
-    counts = log.groupBy("stop_id", F.window("ingested_at", "1 minute")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    out = counts.select("stop_id", F.col("window.start").alias("window_start"), "rows")
-    return start(change_log(out, changes_path), checkpoint, trigger, None)
+    """Count stored rows per stop and UTC minute of ``ingested_at``; a late row still counts in its minute."""
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("ingested_at") / 60) * 60)
+    return _follow(log.withColumn("window_start", minute), RATE_CHANGES, changes_path, checkpoint, trigger)
 
 
 def rate_from_changes(changes: DataFrame) -> DataFrame:
-    """Final per-minute counts: the largest (newest) count of each window."""
-    return changes.groupBy("stop_id", "window_start").agg(F.max("rows").alias("rows"))
-
-
-#: Keys of each change log, and the row count that tells a key's newest change.
-BOARD_CHANGES = (STATE_KEY, "observations")
-SUMMARY_CHANGES = (KEY, "rows")
-RATE_CHANGES = (["stop_id", "window_start"], "rows")
+    """Rows per stop and minute."""
+    return added_up(changes, RATE_CHANGES).select("stop_id", "window_start", "rows")
 
 
-def compact_changes(changes: DataFrame, log: tuple[list[str], str], path: str) -> None:
-    """Write the newest change of every key of a change log to the new folder ``path``.
+def compact_changes(changes: DataFrame, log: Changes, path: str) -> None:
+    """Add up all batches of a change log but the newest, and write them to the new folder ``path``.
 
     The newest batch is left out, since it may still be being written.
     ``log`` is one of the ``*_CHANGES`` above.
     """
-    keys, grows = log
     newest = changes.agg(F.max("batch_id")).first()[0]
-    latest_per_key(changes.filter(F.col("batch_id") < newest), keys, grows).write.parquet(path)
+    added_up(changes.filter(F.col("batch_id") < newest), log).select(*changes.columns).write.parquet(path)
 
 
 def with_compacted(changes: DataFrame, compacted: DataFrame) -> DataFrame:

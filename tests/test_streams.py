@@ -75,6 +75,16 @@ def test_summary_and_rates_follow_late_rows(spark):
     assert_same(rates, want.toPandas())
 
 
+def test_a_batch_written_again_counts_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='stream-')}/changes"
+    _land(_log_rows(spark, [(1, 10, "S1"), (2, 20, "S1")]), f"{path}-src")
+    _run(live.live_board(stream_folder(spark, f"{path}-src", "departure_log"), path, f"{path}-ck", Trigger()))
+    spark.read.parquet(f"{path}/batch_id=0").write.mode("append").parquet(f"{path}/batch_id=0")
+    changes = spark.read.parquet(path)
+    assert changes.count() == 2
+    assert [(r.ingest_seq, r.observations) for r in live.board_state(changes).collect()] == [(2, 2)]
+
+
 def test_delay_change_stream_matches_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     src = f"{base}/src"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perrong.operators import components
-from perrong.session import saved
+from perrong.session import run_dir, saved
 
 LINE = ["operator", "line"]
 
@@ -63,30 +63,25 @@ def hops_from(log: DataFrame, origin: str) -> DataFrame:
     before, their stops not yet reached become the next frontier at one more
     hop.  An origin absent from the log gives its own row only.
     """
-    spark = log.sparkSession
-    edges = stop_line_edges(log).checkpoint()
-    reached = spark.createDataFrame([(origin, 0)], "stop_id string, hops int")
-    frontier = reached
-    used_lines = None
+    spark, base = log.sparkSession, run_dir(log.sparkSession, "hops")
+    edges = saved(stop_line_edges(log), "hops")
+    stops, lines = f"{base}/stops", f"{base}/lines"
+
+    def reached() -> DataFrame:
+        return spark.read.schema("stop_id string, hops int").parquet(stops)
+
+    spark.createDataFrame([(origin,)], "stop_id string").write.parquet(f"{stops}/hops=0")
     for h in count(1):
-        lines = edges.join(frontier.select("stop_id"), "stop_id").select(*LINE).distinct()
-        if used_lines is not None:
-            lines = lines.join(used_lines, LINE, "left_anti")
-        lines = lines.checkpoint()
-        nxt = (
-            edges.join(lines, LINE)
-            .select("stop_id")
-            .distinct()
-            .join(reached.select("stop_id"), "stop_id", "left_anti")
-            .select("stop_id", F.lit(h).cast("int").alias("hops"))
-            .checkpoint()
-        )
-        if nxt.limit(1).count() == 0:
-            break
-        used_lines = lines if used_lines is None else used_lines.unionByName(lines).checkpoint()
-        reached = reached.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return reached
+        # Every round adds a folder with its own stops and lines; earlier ones stay as they are.
+        frontier = reached().filter(F.col("hops") == h - 1)
+        new = edges.join(frontier, "stop_id").select(*LINE).distinct()
+        if h > 1:
+            new = new.join(spark.read.schema(edges.select(*LINE).schema).parquet(f"{lines}/*"), LINE, "left_anti")
+        new.write.parquet(f"{lines}/{h}")
+        ridden = edges.join(spark.read.schema(new.schema).parquet(f"{lines}/{h}"), LINE).select("stop_id").distinct()
+        ridden.join(reached(), "stop_id", "left_anti").write.parquet(f"{stops}/hops={h}")
+        if reached().filter(F.col("hops") == h).isEmpty():
+            return reached()
 
 
 def busiest_stop(log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import deque
+from collections import Counter, deque
 from functools import lru_cache
 from html import unescape
 
@@ -26,11 +26,12 @@ UNSEEN = (
     "annotation|annotation-xml"
 )
 
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})(?![\w:-])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z""",
-    re.S | re.I,
-)
+_UNSEEN = rf"<!--.*?(?:-->|\Z)|<({UNSEEN})(?![\w:-])[^>]*+(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
+_TAG = r"""|<(/?)([a-z][a-z0-9:-]*)(%s)|<[!?/][^>]*(?:>|\Z)"""
+#: Markup whose last group is ">", or something else where a quote is left open up to the end of the page.
+MARKUP = re.compile(_UNSEEN + _TAG % r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(>|["']|\Z""", re.S | re.I)
+#: Markup after such a place: a tag ends at the next bracket.
+LOOSE_MARKUP = re.compile(_UNSEEN + _TAG % r"[^<>]*+)(>|(?=<)|\Z", re.S | re.I)
 
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -54,9 +55,18 @@ BOILERPLATE_WORDS = frozenset(
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
 MAIN_WORDS = frozenset("article body content entry main post story text".split())
+#: Tags of plain text, and the words above that name its subject when they stand on one within main text.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+SUBJECTS = frozenset(
+    "alert complementary consent cookie cookies discussion login menu navigation notice notices notification "
+    "overlay promotion related replies reply respond search sharing social subscription toolbar".split()
+)
+#: How the last line of a page begins or ends when it states who owns the page.
+OWNER = re.compile(r"\s*(?:©|\(c\)\s|copyright\s+(?:©|\(c\)|\d{4}))|.*\ball rights reserved\W*\Z", re.I | re.S)
 
 #: Evidence by kind; positive speaks for main text.
 BOILERPLATE, MAIN, MAIN_NAME, PER_WORD, MOST_WORDS, SENTENCE, LINKS = -12.0, 4.0, 1.0, 0.05, 40, 0.5, -4.0
+OWNED = -4.0
 #: Strength of the tie between neighbours, divided by one plus their distance in the element tree.
 TIE = 1.5
 
@@ -73,6 +83,10 @@ def _place_evidence(tag: str, attributes: str, inside_main: bool, layout: bool)
         names = set()
     elif layout:
         names -= BOILERPLATE_WORDS | {"header"}
+    elif inside_main and tag in TEXT_TAGS:
+        names -= SUBJECTS
+    elif inside_main and tag == "section":
+        names -= {"discussion"}
     if tag in BOILERPLATE_TAGS or names & BOILERPLATE_WORDS or HIDDEN.search(attributes):
         found += BOILERPLATE
     elif (tag == "header" or "header" in names) and not inside_main:
@@ -82,11 +96,11 @@ def _place_evidence(tag: str, attributes: str, inside_main: bool, layout: bool)
     return found
 
 
-def _element_evidence(elements: list[tuple[str, str, int]], texts: list[tuple[int, tuple[int, ...]]]) -> list[float]:
+def _element_evidence(elements: list[tuple[str, str, int]], texts: list[tuple[int, int]]) -> list[float]:
     """What each element and those around it say about the text in them.
 
     ``elements`` are (tag, attributes, number of the element around it) from
-    number 1 on, ``texts`` the length and path of each block.  Names like
+    number 1 on, ``texts`` the length and element of each block.  Names like
     "right-sidebar" describe the layout, not the text, on a main element and
     all around it.  The same holds for an article, and those beside it, if
     all text that would be left without it is shorter.
@@ -113,26 +127,37 @@ def _element_evidence(elements: list[tuple[str, str, int]], texts: list[tuple[in
     lost = [i for i, element in enumerate(elements, 1) if element[0] == "article" and total[i] < 0]
     if lost:
         unnamed = weigh(layout | around(lost))
-        size = {i: 0 for i in lost if unnamed[i] >= 0}
-        for length, path in texts:
-            for i in size.keys() & set(path):
-                size[i] += length
+        within = [0] * (len(elements) + 1)
+        for length, element in texts:
+            within[element] += length
+        for i in range(len(elements), 0, -1):
+            within[elements[i - 1][2]] += within[i]
+        size = {i: within[i] for i in lost if unnamed[i] >= 0}
         longest = max(size, key=size.get, default=0)
-        if longest and size[longest] > sum(length for length, path in texts if total[path[-1]] >= 0):
+        if longest and size[longest] > sum(length for length, element in texts if total[element] >= 0):
             beside = [i for i in size if elements[i - 1][2] == elements[longest - 1][2]]
             total = weigh(layout | around(beside))
     return total
 
 
-def page_blocks(html: str) -> list[tuple[str, float, tuple[int, ...], str]]:
-    """(text, evidence, path, tag) of every block with text, in page order.
+def _markup(html: str):
+    """The matches of all markup in turn.  Every part of the page is looked at twice at most."""
+    for m in MARKUP.finditer(html):
+        if m[3] and m[5] != ">":
+            yield from LOOSE_MARKUP.finditer(html, m.start())
+            return
+        yield m
+
+
+def page_blocks(html: str) -> tuple[list[tuple[str, float, int, str]], list[int]]:
+    """(text, evidence, element, tag) of every block with text, in page order, and the element around each element.
 
-    ``path`` numbers the elements around the block from the outside in; the
-    innermost one is a ``tag``.
+    ``element`` is the number of the innermost element around the block, a ``tag``.
     Unclosed and stray tags are taken as browsers take them.
     """
     found, pieces, linked, in_link = [], [], 0, False
     stack: list[tuple[str, int]] = [("", 0)]
+    open_: Counter[str] = Counter()
     elements: list[tuple[str, str, int]] = []
 
     def close_block():
@@ -140,13 +165,13 @@ def page_blocks(html: str) -> list[tuple[str, float, tuple[int, ...], str]]:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             evidence = PER_WORD * min(MOST_WORDS, text.count(" ") + 1)
-            evidence += SENTENCE * (text[-1] in ".!?\"'”»…") + LINKS * min(1.0, linked / len(text))
-            found.append((text, evidence, tuple(frame[1] for frame in stack), stack[-1][0]))
+            evidence += SENTENCE * (text[-1] in ".!?\"'”»…") + OWNED * bool(len(text) < 200 and OWNER.match(text))
+            found.append((text, evidence, stack[-1][1], stack[-1][0], min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
     at = 0
-    for m in MARKUP.finditer(html):
+    for m in _markup(html):
         if m.start() > at:
             pieces.append(html[at : m.start()])
             linked += (m.start() - at) * in_link
@@ -160,33 +185,43 @@ def page_blocks(html: str) -> list[tuple[str, float, tuple[int, ...], str]]:
             close_block()
             in_link = False
             if m[2]:
-                if any(frame[0] == tag for frame in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                while open_[tag]:
+                    closed = stack.pop()[0]
+                    open_[closed] -= 1
+                    if closed == tag:
+                        break
                 continue
             if stack[-1][0] == "p" or stack[-1][0] == tag and tag in REPEATED:
-                stack.pop()
+                open_[stack.pop()[0]] -= 1
             if tag not in EMPTY:
+                open_[tag] += 1
                 elements.append((tag, m[4], stack[-1][1]))
                 stack.append((tag, len(elements)))
     pieces.append(html[at:])
     close_block()
-    place = _element_evidence(elements, [(len(text), path) for text, _, path, _ in found])
-    return [(text, evidence + place[path[-1]], path, tag) for text, evidence, path, tag in found]
+    place = _element_evidence(elements, [(len(text), element) for text, _, element, *_ in found])
+    parents, blocks = [0, *(outer for _, _, outer in elements)], []
+    for i, (text, evidence, element, tag, links) in enumerate(found):
+        if tag == "p":  # one linked paragraph is no menu, a row of them is
+            links = min(links, max((f[4] for f in (*found[max(i - 1, 0) : i], *found[i + 1 : i + 2])), default=links))
+        blocks.append((text, evidence + LINKS * links + place[element], element, tag))
+    return blocks, parents
 
 
-def _ties(blocks: list[tuple[str, float, tuple[int, ...], str]]) -> list[tuple[int, int, float]]:
+def _ties(blocks: list[tuple[str, float, int, str]], parents: list[int]) -> list[tuple[int, int, float]]:
     """Edges from each block to the one before it and to the last one like it under the same parent."""
     edges, last_in = [], {}
-    for i, (_, _, path, tag) in enumerate(blocks):
-        before = last_in.get((path[-2:][0], tag))
+    for i, (_, _, element, tag) in enumerate(blocks):
+        before = last_in.get((parents[element], tag))
         if i:
-            other = blocks[i - 1][2]
-            shared = next((k for k, (a, b) in enumerate(zip(path, other)) if a != b), min(len(path), len(other)))
-            edges.append((i - 1, i, TIE / (1 + len(path) + len(other) - 2 * shared)))
+            # Elements are numbered as they open, so the greater number is never around the other.
+            a, b, steps = element, blocks[i - 1][2], 0
+            while a != b:
+                a, b, steps = min(a, b), parents[max(a, b)], steps + 1
+            edges.append((i - 1, i, TIE / (1 + steps)))
         if before is not None and before != i - 1:
             edges.append((before, i, TIE))
-        last_in[path[-2:][0], tag] = i
+        last_in[parents[element], tag] = i
     return edges
 
 
@@ -260,8 +295,8 @@ def main_text(html: str | None) -> str:
 
     Character references are decoded and white space within a block is one space.
     """
-    blocks = page_blocks(html or "")
-    kept = minimum_cut([b[1] for b in blocks], _ties(blocks))
+    blocks, parents = page_blocks(html or "")
+    kept = minimum_cut([b[1] for b in blocks], _ties(blocks, parents))
     return "\n".join(b[0] for b, keep in zip(blocks, kept) if keep)
 
 

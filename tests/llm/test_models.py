@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -116,6 +117,31 @@ def test_layout_names_around_the_main_text_do_not_drop_it():
         assert main_text(page) == want, page
 
 
+def test_names_and_links_of_parts_of_an_article_do_not_drop_them():
+    one, two = "A first paragraph of the story.", "And a second one, which ends it."
+    for page, want in (
+        (f'<article><p>{one}</p><section id="discussion"><p>{two}</p></section></article>', f"{one}\n{two}"),
+        (f'<article><h2 id="related-work">Related work</h2><p>{one}</p><h2 id="search">Search</h2><p>{two}</p></article>',
+         f"Related work\n{one}\nSearch\n{two}"),
+        (f'<main><p>{one}</p><p class="alert">Mind the step.</p><p>{two}</p></main>', f"{one}\nMind the step.\n{two}"),
+        (f'<div id="content"><p>{one}</p><p><a href="/x">The whole report</a></p><p>{two}</p></div>',
+         f"{one}\nThe whole report\n{two}"),
+        (f"<body><article><p>{one}</p><p>{two}</p></article><div>© 2026 A Company. All rights reserved.</div>", f"{one}\n{two}"),
+        (f'<body><article><p>{one}</p></article><div class="comments"><p>{two}</p></div>', one),
+        (f'<body><p><a href="/">Home</a></p><p><a href="/b">Boards</a></p><article><p>{one}</p></article>', one),
+    ):
+        assert main_text(page) == want, page
+
+
+def test_broken_pages_take_linear_time():
+    story = "<article><p>The story so far.</p></article>"
+    for broken in ('<a "x', "<a 'x ", "<div>x", "<script ", "<p><b ", "</p><div>", "<svg", '<a class="'):
+        page = story + broken * (400_000 // len(broken))
+        start = time.process_time()
+        assert main_text(page).startswith("The story so far."), broken
+        assert time.process_time() - start < 10, broken
+
+
 def test_minimum_cut_costs_least():
     rng = random.Random(9)
     for _ in range(200):

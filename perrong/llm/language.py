@@ -15,15 +15,13 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 3
 UNDETERMINED = "und"
 #: About so many documents of each language are learned from.
 SAMPLE_DOCUMENTS = 3000
-#: Byte strings (context and next byte) of each language counted into the model, most frequent first.
-MAX_GRAMS = 1_000_000
 #: Bytes that are scored at once.
 SLAB = 1 << 20
 
@@ -124,17 +122,15 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` of ``docs``.
 
     About ``sample`` documents of each language are drawn by a hash of their
-    doc_id; languages with fewer are used whole.  The counting is distributed;
-    only the MAX_GRAMS most frequent byte strings of each language reach the model.
+    doc_id; languages with fewer are used whole.  The counting is distributed,
+    and all byte strings of the drawn documents reach the model.
     """
     known = docs.filter("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 40)) / float(1 << 40)
     drawn = known.join(F.broadcast(sizes), "lang").filter(draw * F.col("rows") < sample)
     grams = drawn.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    counted = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("place", place)
-    found = counted.filter(F.col("place") <= MAX_GRAMS).drop("place").toPandas()
+    found = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(found["lang"]))
     code = found["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     return LanguageModel(languages, found["gram"].to_numpy(np.int64), code, found["n"].to_numpy(np.float64))

@@ -54,19 +54,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return covered.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, plus n_lines and n_removed.
+def without_repeated_lines(docs: DataFrame, lines_as: str = "n_lines", removed_as: str = "n_removed") -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, plus the number of lines it had and lost.
 
     Texts without repeats, null ones included, stay as they are; a text made of
-    repeats only becomes empty.  Rows without a doc_id stay as they are.
+    repeats only becomes empty.  Rows without a doc_id stay as they are, and
+    repeated rows of one doc_id lose the same lines.  Other columns keep their
+    values; a figure whose name one of them has is left out.
     """
     lines = _lines(F.col("text"))
     everything = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.transform(F.array_except(everything, F.col("removed")), lambda i: F.get(lines, i))
-    joined = docs.join(repeated_lines(docs), "doc_id", "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    repeated = repeated_lines(docs).select(F.col("doc_id").alias("_repeated_in"), F.col("removed").alias("_repeated"))
+    kept = F.transform(F.array_except(everything, F.col("_repeated")), lambda i: F.get(lines, i))
+    joined = docs.join(repeated, F.col("doc_id") == F.col("_repeated_in"), "left")
+    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    figures = {lines_as: F.size(lines), removed_as: F.coalesce(F.size("_repeated"), F.lit(0))}
     return joined.select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.size(lines).alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+        *[figure.alias(name) for name, figure in figures.items() if name not in docs.columns],
     )

@@ -204,7 +204,8 @@ def mixed_documents(
     With ``copy``, a column of that name numbers the copies of each row from 1.
     """
     plan = recipe(document_sizes(docs), weights, most)
-    counted = with_copies(docs.withColumn("_size", word_count(F.col("text"))), "_size", plan, most)
-    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    number = [F.col("_copy").alias(copy)] if copy else []
-    return counted.filter("copies > 0").withColumn("_copy", times).select(*docs.columns, *number)
+    # Whole rows travel in one column, so that none of theirs meets a column of the plan.
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    counted = with_copies(rows, "size", plan, most).filter("copies > 0")
+    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(copy or "copy")
+    return counted.select("row", times).select("row.*", *([copy] if copy else []))

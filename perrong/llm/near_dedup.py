@@ -23,6 +23,9 @@ def near_duplicates(
     fingerprints, each standing for its smallest doc_id.  The bits are cut
     into ``blocks`` blocks of which close fingerprints share all but
     ``max_bits``; candidates meet on the shared blocks and are verified there.
+    The result does not depend on ``blocks``, only the work does: 7 blocks compare
+    27 bits at least and suit up to a hundred million distinct fingerprints; with
+    10 blocks it is 38 bits, for many billions, in 210 tables instead of 35.
 
     A null or blank text has fingerprint zero and links like any other.
     Repeated rows of one doc_id count as one document; rows without a doc_id

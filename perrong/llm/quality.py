@@ -151,7 +151,9 @@ def fit(stats: DataFrame, labels: DataFrame) -> QualityModel:
         return pd.DataFrame({"row": [row[0]], "sums": [np.sum(np.stack(pdf["sums"]), axis=0)]})
 
     schema = "row long, sums array<double>"
-    equations = rows.mapInArrow(partial_sums, schema).groupBy("row").applyInPandas(added, schema)
+    # Few large tasks, so that there are no more sums to add up when there is more to learn from.
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    equations = rows.coalesce(tasks).mapInArrow(partial_sums, schema).groupBy("row").applyInPandas(added, schema)
     system = np.array([r["sums"] for r in sorted(equations.collect(), key=lambda r: r["row"])])
     left, right = system[:, :-1], system[:, -1]
     penalty = RIDGE * left[-1, -1] * np.eye(len(left)) / FEATURES

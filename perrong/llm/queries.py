@@ -79,7 +79,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without byte strings that occur more than once."""
-    return substring_dedup.without_repeated_strings(documents(spark, root)).drop("kept")
+    left = substring_dedup.without_repeated_strings(documents(spark, root))
+    # A removed string may begin or end within a character, whose rest is then replaced.
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

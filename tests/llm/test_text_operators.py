@@ -38,7 +38,9 @@ def test_mix_meets_targets_in_whole_copies(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.choice([1, 5, 40, 300]), None, rng.choice(["a", "b", "B", "c", None]), 0) for i in range(600)]
     rows += [(1000 + i, " ", None, "blank", 0) for i in range(3)] + [(2000, None, None, "a", 0)]
-    docs = spark.createDataFrame(rows, SCHEMA).withColumn("key", F.lit("clash"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for name in ("key", "target", "copies", "size", "row", "tilt"):
+        docs = docs.withColumn(name, F.lit("clash"))
     mix = mixed_sizes(docs).collect()
     assert mix == mixed_sizes(docs).collect() and len(mix) == len(rows)
     total, taken = sum(r["size"] for r in mix), {}
@@ -53,6 +55,7 @@ def test_mix_meets_targets_in_whole_copies(spark):
     assert all(abs(taken[s] - t) <= max(3, 0.02 * t) for s, (_, t) in targets.items())
     copies = mixed_documents(docs)
     assert copies.columns == docs.columns and copies.count() == sum(r["copies"] for r in mix)
+    assert copies.filter("key = 'clash' and target = 'clash' and copies = 'clash'").count() == copies.count()
 
 
 def test_mix_of_nothing(spark):
@@ -128,3 +131,18 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch):
         monkeypatch.setattr("perrong.llm.substring_dedup.CROWDED", crowded)
         got = without_repeated_strings(docs, 120).drop("kept").collect()
         assert {r[0]: tuple(r[1:]) for r in got} == want
+
+
+def test_columns_named_like_figures_keep_their_values(spark):
+    rows = [(i, "one\ntwo\nthree", "a", "b", "c") for i in range(2)] + [(None, None, "a", "b", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed string, n_lines string, `h1.x` string")
+    got = without_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "n_removed"]
+    want = [(0, "one\ntwo\nthree", "a", "b", "c", 0), (1, "", "a", "b", "c", 3), (None, None, "a", "b", "c", 0)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_empty_tables_give_empty_results(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    for operator in (exact_duplicates, without_repeated_lines, without_repeated_strings, mixed_documents):
+        assert operator(none).collect() == []

@@ -24,8 +24,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing else go."""
-    cut = line_dedup.without_repeated_lines(docs)
-    kept = cut.filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    cut = line_dedup.without_repeated_lines(docs, removed_as="_lines_cut")
+    kept = cut.filter((F.col("_lines_cut") == 0) | (F.trim("text") != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

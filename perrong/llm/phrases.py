@@ -34,8 +34,8 @@ WORDS_HELD, PAIRS_HELD = 1 << 17, 1 << 20
 #: A tile holds the pairs of 256 left numbers and 256 right ones.
 BITS = 8
 CELLS = 1 << 2 * BITS
-#: A tile with this many counts at hand is added up with one cell for each pair.
-DENSE = CELLS >> 4
+#: A tile with this many pairs at hand is added up with one cell for each of them.
+DENSE = CELLS >> 2
 
 #: Lower-cases A-Z, makes tabs spaces and all marks that end a piece full stops.
 MARKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
@@ -140,76 +140,88 @@ def _numbered_pairs(shared, last: bool, old_ids: type, ids: type, right: int):
     return run
 
 
-def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys, sorted, with the sums of their counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
-
-
-def _tiled_counts(ids: type, width: int):
-    """Counts the pairs of a task, a row for each tile; ``width`` tiles lie side by side."""
-
-    def passed_on(held):
-        keys, counts = _added(*map(np.concatenate, zip(*held)))
-        tile = keys >> 2 * BITS
-        first = np.flatnonzero(np.diff(tile, prepend=-1))
+def _tile_sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys with the sums of their counts: thick tiles by cell, the others by sorting."""
+    tiles, tile, hits = np.unique(keys >> 2 * BITS, return_inverse=True, return_counts=True)
+    thick = np.flatnonzero(hits >= DENSE)
+    place = np.full(len(tiles), -1)
+    place[thick] = np.arange(len(thick))
+    place = place[tile]
+    dense = place >= 0
+    sums = np.bincount(place[dense] * CELLS + (keys[dense] & CELLS - 1), counts[dense], len(thick) * CELLS)
+    cells = np.flatnonzero(sums)
+    thin = np.sort(keys[~dense]) if counts.max(initial=1) == 1 else keys[~dense][order := np.argsort(keys[~dense])]
+    first = np.flatnonzero(np.diff(thin, prepend=-1))
+    if counts.max(initial=1) == 1:
+        added = np.diff(first, append=len(thin))
+    else:
+        added = np.add.reduceat(counts[~dense][order], first) if len(first) else counts[:0]
+    keys = np.concatenate([tiles[thick][cells // CELLS] << 2 * BITS | cells % CELLS, thin[first]])
+    return keys, np.concatenate([sums[cells].astype(np.int64), added])
+
+
+class PairCounts:
+    """Counts of pairs that grow by parts; equal pairs are added up whenever they have doubled."""
+
+    def __init__(self):
+        none = np.zeros(0, np.int64)
+        self.parts, self.size, self.most = [(none, none)], 0, PAIRS_HELD
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((keys, counts))
+        self.size += len(keys)
+        if self.size > self.most:
+            self.total()
+            self.most = max(PAIRS_HELD, 2 * self.size)
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        self.parts = [_tile_sums(*map(np.concatenate, zip(*self.parts)))]
+        self.size = len(self.parts[0][0])
+        return self.parts[0]
+
+
+def _pair_counts(ids: type, width: int, shares: int):
+    """Counts the pairs of a task, ``width`` tiles lying side by side, and deals them to ``shares`` rows."""
+
+    def passed_on(held: PairCounts) -> pa.RecordBatch:
+        keys, counts = held.total()
+        # Each row of a tile goes its own way, so that thick tiles are spread.
+        share = ((keys >> BITS) * 0x9E3779B1 >> 16) % shares
+        order = np.argsort(share, kind="stable")
+        found, first = np.unique(share[order], return_index=True)
         bounds = pa.array(np.append(first, len(keys)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in ((keys & CELLS - 1).astype(np.int32), counts)]
-        return pa.RecordBatch.from_arrays([pa.array(tile[first]), *lists], ["tile", "cells", "counts"])
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (keys, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(found), *lists], ["share", "pairs", "counts"])
 
     def run(batches):
-        held, size = [], 0
+        held = PairCounts()
         for batch in batches:
             for row in zip(batch.column("heads"), batch.column("nexts")):
                 left, right = (np.frombuffer(x.as_buffer(), ids).astype(np.int64) for x in row)
                 left, right = left[left >= 0], right[left >= 0]
                 tile = (left >> BITS) * width + (right >> BITS)
                 cell = (left & (1 << BITS) - 1) << BITS | right & (1 << BITS) - 1
-                held.append(_added(tile << 2 * BITS | cell, np.ones(len(left), np.int64)))
-                size += len(held[-1][0])
-                if size > PAIRS_HELD:
+                held.add(*_tile_sums(tile << 2 * BITS | cell, np.ones(len(left), np.int64)))
+                if held.size > PAIRS_HELD:
                     yield passed_on(held)
-                    held, size = [], 0
-        if held:
-            yield passed_on(held)
+                    held = PairCounts()
+        yield passed_on(held)
 
     return run
 
 
 def _frequent_pairs(min_count: int, width: int):
-    """Adds up rows that come sorted by tile; returns pairs with at least ``min_count`` occurrences."""
-
-    def frequent(tile, cell, counts):
-        left, right = (tile // width << BITS) | cell >> BITS, (tile % width << BITS) | cell & (1 << BITS) - 1
-        enough = counts >= min_count
-        columns = [pa.array(np.broadcast_to(x, enough.shape)[enough]) for x in (left, right, counts)]
-        return pa.RecordBatch.from_arrays(columns, ["head", "next", "n"])
+    """Adds up the rows of a task; returns pairs with at least ``min_count`` occurrences."""
 
     def run(batches):
-        open_, sums = -1, np.zeros(0, np.int64)  # a tile that may go on in the next batch
-        for batch in (b for b in batches if b.num_rows):
-            tile = batch.column("tile").to_numpy()
-            cells, counts = (batch.column(c).flatten().to_numpy() for c in ("cells", "counts"))
-            size = batch.column("cells").value_lengths().to_numpy()
-            first = np.flatnonzero(np.diff(tile, prepend=-1))
-            start = np.append((np.cumsum(size) - size)[first], len(cells))
-            dense = np.diff(start) >= DENSE
-            dense[0] |= tile[0] == open_
-            dense[-1] = True
-            for i in np.flatnonzero(dense).tolist():
-                here = slice(start[i], start[i + 1])
-                more = np.bincount(cells[here], counts[here], CELLS).astype(np.int64)
-                if tile[first[i]] == open_:
-                    sums += more
-                    continue
-                yield frequent(open_, np.arange(len(sums)), sums)
-                open_, sums = int(tile[first[i]]), more
-            thin = np.repeat(~dense, np.diff(start))
-            keys, counts = _added((np.repeat(tile, size) << 2 * BITS | cells)[thin], counts[thin])
-            yield frequent(keys >> 2 * BITS, keys & CELLS - 1, counts)
-        yield frequent(open_, np.arange(len(sums)), sums)
+        held = PairCounts()
+        for batch in batches:
+            held.add(*(batch.column(c).flatten().to_numpy() for c in ("pairs", "counts")))
+        keys, counts = held.total()
+        keys, counts = keys[counts >= min_count], counts[counts >= min_count]
+        tile, cell = keys >> 2 * BITS, keys & CELLS - 1
+        left, right = (tile // width << BITS) | cell >> BITS, (tile % width << BITS) | cell & (1 << BITS) - 1
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (left, right, counts)], ["head", "next", "n"])
 
     return run
 
@@ -250,11 +262,12 @@ def frequent_phrases(
     rows = _in_rounds(texts, words, size, at_once, lambda *a: _numbered_words(*a, ids), result)
     phrases = words.select("place", "lang", F.col("word").alias("phrase"), "n")
     found, width = [phrases.withColumn("length", F.lit(1))], (right >> BITS) + 1
+    # Counts are shared out like any shuffle of the session.
+    shares = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_word = words.select(F.col("place").alias("next"), "word")
     for length in range(2, longest + 1):
-        tiles = rows.mapInArrow(_tiled_counts(ids, width), "tile long, cells array<int>, counts array<long>")
-        tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-        pairs = tiles.mapInArrow(_frequent_pairs(min_count, width), "head long, next long, n long")
+        counted = rows.mapInArrow(_pair_counts(ids, width, shares), "share long, pairs array<long>, counts array<long>")
+        pairs = counted.repartition("share").mapInArrow(_frequent_pairs(min_count, width), "head long, next long, n long")
         pairs = ranked(saved(pairs, "phrases"), "head", "next")
         if length < longest:
             size = pairs.count()

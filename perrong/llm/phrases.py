@@ -30,7 +30,7 @@ from perrong.session import saved
 #: Bytes of text that are split into words together.
 SLAB = 1 << 20
 #: Different words, and different pairs, that a task holds before it passes their counts on.
-WORDS_HELD, PAIRS_HELD = 1 << 17, 1 << 20
+WORDS_HELD, PAIRS_HELD = 1 << 17, 1 << 19
 #: A tile holds the pairs of 256 left numbers and 256 right ones.
 BITS = 8
 CELLS = 1 << 2 * BITS

@@ -8,6 +8,7 @@ input adds nothing.  Nothing here deletes or overwrites existing files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -85,11 +86,16 @@ def append_batch(rows: DataFrame, path: str, batch: int, order: list[str], numbe
     newest = _newest_batch(spark, path)
     if newest and newest["batch"] >= batch:
         return
-    last, folder = newest["last"] if newest else 0, f"{path}/rows/{uuid.uuid4().hex}"
+    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    last = _write_numbered(rows, folder, order, number, newest["last"] if newest else 0)
+    _record(spark, path, batch, folder, last, None)
+
+
+def _write_numbered(rows: DataFrame, folder: str, order: list[str], number: str, last: int) -> int:
+    """Write ``rows`` to ``folder``, numbered on from ``last`` by ``order``; the greatest number given so far."""
     new = numbered(rows, [F.col(c) for c in order], number)
     new.withColumn(number, F.col(number).cast("long") + last).write.parquet(folder)
-    last = spark.read.parquet(folder).agg(F.max(number)).first()[0] or last
-    _record(spark, path, batch, folder, last, None)
+    return rows.sparkSession.read.parquet(folder).agg(F.max(number)).first()[0] or last
 
 
 def append_new_positions(messages: DataFrame, path: str, batch: int) -> None:
@@ -99,34 +105,65 @@ def append_new_positions(messages: DataFrame, path: str, batch: int) -> None:
     ``OFFSET_BUCKET`` offsets: a topic without gaps needs one range for a million
     messages, however long it runs.
     """
-    spark = messages.sparkSession
+    spark, within = messages.sparkSession, ["topic", "partition"]
     newest = _newest_batch(spark, path)
     if newest and newest["batch"] >= batch:
         return
-    rows, known = messages.dropDuplicates(["topic", "partition", "offset"]), None
-    if newest:
-        known = spark.read.parquet(newest["positions"])
-        at = [rows[c].eqNullSafe(known[c]) for c in ("topic", "partition")]
-        at.append(F.floor(rows["offset"] / OFFSET_BUCKET) == known["bucket"])
-        at.append(rows["offset"].between(known["first"], known["last"]))
-        rows = rows.join(known, at, "left_anti")
-    folder, positions = f"{path}/rows/{uuid.uuid4().hex}", f"{path}/positions/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    new = spark.read.parquet(folder).select(
-        "topic", "partition", F.floor(F.col("offset") / OFFSET_BUCKET).alias("bucket"),
-        F.col("offset").alias("first"), F.col("offset").alias("last"),
-    )
-    merged_ranges(new.unionByName(known) if known is not None else new).write.parquet(positions)
+    known = spark.read.parquet(newest["positions"]) if newest else None
+    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    _unseen(messages, known, within, "offset").write.parquet(folder)
+    positions = _write_ranges(spark.read.parquet(folder), known, within, "offset", path)
     _record(spark, path, batch, folder, 0, positions)
 
 
-def merged_ranges(ranges: DataFrame) -> DataFrame:
+def append_made(
+    rows: DataFrame, path: str, batch: int, made: Callable[[DataFrame], DataFrame], by: str, order: list[str],
+    number: str = "ingest_seq",
+) -> None:
+    """Append what ``made`` makes of a micro-batch like :func:`append_batch`, each value of ``by`` only once.
+
+    ``by`` numbers the rows that come in.  A number that comes again, in this
+    batch or a later one, adds nothing; those seen so far are kept as ranges, as
+    for topic positions.  Of the rows without a number one in each batch counts.
+    """
+    spark = rows.sparkSession
+    newest = _newest_batch(spark, path)
+    if newest and newest["batch"] >= batch:
+        return
+    known = spark.read.parquet(newest["positions"]) if newest else None
+    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    last = _write_numbered(made(_unseen(rows, known, [], by)), folder, order, number, newest["last"] if newest else 0)
+    _record(spark, path, batch, folder, last, _write_ranges(rows, known, [], by, path))
+
+
+def _unseen(rows: DataFrame, known: DataFrame | None, within: list[str], at: str) -> DataFrame:
+    """One row for each value of ``within`` and ``at`` that lies in no ``known`` range."""
+    rows = rows.dropDuplicates([*within, at])
+    if known is None:
+        return rows
+    on = [rows[c].eqNullSafe(known[c]) for c in within]
+    on.append(F.floor(rows[at] / OFFSET_BUCKET) == known["bucket"])
+    return rows.join(known, [*on, rows[at].between(known["first"], known["last"])], "left_anti")
+
+
+def _write_ranges(rows: DataFrame, known: DataFrame | None, within: list[str], at: str, path: str) -> str:
+    """The new folder with the ``known`` ranges and the values of ``at`` in ``rows``."""
+    new = rows.filter(F.col(at).isNotNull()).select(
+        *within, F.floor(F.col(at) / OFFSET_BUCKET).alias("bucket"), F.col(at).alias("first"), F.col(at).alias("last")
+    )
+    folder = f"{path}/positions/{uuid.uuid4().hex}"
+    merged_ranges(new.unionByName(known) if known is not None else new, within).write.parquet(folder)
+    return folder
+
+
+def merged_ranges(ranges: DataFrame, within: list[str]) -> DataFrame:
     """Ranges (first to last) that touch or overlap within a bucket, as one."""
-    bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("first", "last")
+    group = [*within, "bucket"]
+    bucket = Window.partitionBy(*group).orderBy("first", "last")
     before = F.max("last").over(bucket.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int")
     runs = ranges.withColumn("apart", apart).withColumn("run", F.sum("apart").over(bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = runs.groupBy("topic", "partition", "bucket", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    merged = runs.groupBy(*group, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return merged.drop("run")
 
 

@@ -18,7 +18,7 @@ from perrong.operators.ordering import numbered
 from perrong.operators.snapshots import ARRIVAL, flatten
 from perrong.schemas import DEPARTURE_MESSAGES, KEY
 from perrong.session import saved
-from perrong.sources.sinks import append_batch
+from perrong.sources.sinks import append_made
 from perrong.streaming.common import Trigger, start
 from perrong.streaming.ingest import once_per_position
 
@@ -39,21 +39,22 @@ def publish_boards(
     Messages are stamped with the time of the poll and get consecutive offsets.
     A snapshot that lands again is not published again.
     """
-    rows = flatten(snapshots.dropDuplicates(["snapshot_id"]), on_invalid, deduplicate=False)
-    messages = rows.select(
-        *ORIGIN,
-        F.lit(None).cast("binary").alias("key"),
-        encode_observation(*ORIGIN).alias("value"),
-        F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"),
-        F.col("polled_at").alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
+
+    def messages(boards: DataFrame) -> DataFrame:
+        return flatten(boards, on_invalid, deduplicate=False).select(
+            *ORIGIN,
+            F.lit(None).cast("binary").alias("key"),
+            encode_observation(*ORIGIN).alias("value"),
+            F.lit(topic).alias("topic"),
+            F.lit(0).alias("partition"),
+            F.col("polled_at").alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, topic_path, batch_id, ["timestamp", *ORIGIN], number="offset")
+        append_made(batch, topic_path, batch_id, messages, "snapshot_id", ["timestamp", *ORIGIN], number="offset")
 
-    return start(messages.writeStream.foreachBatch(append), checkpoint, trigger)
+    return start(snapshots.writeStream.foreachBatch(append), checkpoint, trigger)
 
 
 def published(spark: SparkSession, topic_path: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from perrong.operators.messages import decode_messages
 from perrong.operators.snapshots import ARRIVAL, flatten
-from perrong.sources.sinks import append_batch, append_new_positions
+from perrong.sources.sinks import append_made, append_new_positions
 from perrong.streaming.common import Trigger, append_files, start
 
 
@@ -55,13 +57,12 @@ def snapshot_ingest(
     """Flatten snapshots as they land and append the observations to the log.
 
     A snapshot delivered twice or landed late contributes once: snapshot ids
-    already seen are kept in checkpointed state.  A re-run batch adds nothing.
+    already seen are kept beside the log, as ranges.  A re-run batch adds nothing.
     Read the log with :func:`perrong.sources.sinks.read_batches`.
     """
-    unique = snapshots.dropDuplicates(["snapshot_id"])
-    rows = flatten(unique, on_invalid, deduplicate=False)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, log_path, batch_id, ARRIVAL)
+        rows = partial(flatten, on_invalid=on_invalid, deduplicate=False)
+        append_made(batch, log_path, batch_id, rows, "snapshot_id", ARRIVAL)
 
-    return start(rows.writeStream.foreachBatch(append), checkpoint, trigger, None)
+    return start(snapshots.writeStream.foreachBatch(append), checkpoint, trigger, None)

@@ -181,9 +181,10 @@ def test_stored_positions_stay_few_ranges(spark):
 def test_snapshot_stream_counts_copies_once(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     src = f"{base}/src"
-    body = '{"departures":[{"route":{"designation":"1"},"agency":{"name":"A"},"delay":5}]}'
+    # A made-up answer that repeats a key, which is valid.
+    body = '{"departures":[{"route":{"designation":"1"},"agency":{"name":"A"},"delay":4,"delay":5}]}'
     snap = lambda i: (i, "S1", T0 + timedelta(minutes=i), 200, body)
-    for part in [[snap(1)], [snap(2), snap(1)], [snap(1)]]:
+    for part in [[snap(1)], [snap(2), snap(1), snap(2)], [snap(1)], []]:
         _land(spark.createDataFrame(part, BOARD_SNAPSHOTS), src)
         _run(
             ingest.snapshot_ingest(
@@ -193,6 +194,8 @@ def test_snapshot_stream_counts_copies_once(spark):
     rows = read_batches(spark, f"{base}/log").collect()
     assert sorted((r.snapshot_id, r.position, r.delay_seconds) for r in rows) == [(1, 0, 5), (2, 0, 5)]
     assert len({r.ingest_seq for r in rows}) == 2
+    newest = spark.read.parquet(f"{base}/log/batches").orderBy(F.desc("batch")).first()
+    assert [tuple(r) for r in spark.read.parquet(newest["positions"]).select("first", "last").collect()] == [(1, 2)]
 
 
 def test_appended_batches_are_numbered_on_and_count_once(spark):

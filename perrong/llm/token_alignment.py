@@ -17,7 +17,7 @@ import hashlib
 import os
 import re
 import sys
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ CUT = re.compile(r" (?<=[^ ] )(?=\S)")
 SLAB = 1 << 20
 #: Bytes of texts that are aligned together.
 PORTION = 1 << 22
-#: Characters of remembered words after which a task starts anew.
+#: Characters of remembered words after which a task forgets the rare ones.
 KEPT = 1 << 22
 #: Counts that travel in one row.
 SLICE = 1 << 18
@@ -145,10 +145,25 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.kept = 0
         self.lossy, self.groups = np.zeros(0, bool), []
+        #: How often each word came up, earlier times counting less.
+        self.used = np.zeros(0, np.int64)
         #: Per word: tokens of both kinds, groups, links, distinct pairs.
         self.sizes = np.zeros((0, 5), np.int64)
         self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def forget_rare(self) -> None:
+        """Keep the words that came up most, half of ``KEPT`` characters at most, under new numbers."""
+        length, least = np.fromiter(map(len, self.known), np.int64, len(self.known)), 1
+        while length[self.used > least].sum() > KEPT // 2:
+            least *= 2
+        common, n = self.used > least, self.sizes[:, 4]
+        pairs = np.repeat(common, n)
+        self.known = dict(zip(compress(self.known, common), range(len(common))))
+        self.kept = int(length[common].sum())
+        self.lossy, self.groups = self.lossy[common], list(compress(self.groups, common))
+        self.sizes, self.used = self.sizes[common], self.used[common] // 2
+        self.pairs, self.times = self.pairs[pairs], self.times[pairs]
+
     def words(self, parts: list[str]) -> np.ndarray:
         """The numbers of words; new ones are tokenized and aligned."""
         numbers = np.fromiter(map(self.known.get, parts, repeat(-1)), np.int64, len(parts))
@@ -157,6 +172,7 @@ class Aligner:
         if new:
             self._learn(new)
             numbers[missing] = [self.known[parts[i]] for i in missing.tolist()]
+        self.used += np.bincount(numbers, minlength=len(self.used))
         return numbers
 
     def _learn(self, new: list[str]) -> None:
@@ -201,6 +217,7 @@ class Aligner:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.kept += sum(map(len, new))
         self.lossy = np.concatenate([self.lossy, ~same])
+        self.used = np.concatenate([self.used, np.zeros(len(new), np.int64)])
         self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links, n_pairs], 1)])
         self.pairs, self.times = np.concatenate([self.pairs, pair]), np.concatenate([self.times, times])
 
@@ -224,7 +241,7 @@ class Aligner:
     def texts(self, texts) -> list[np.ndarray]:
         """The word numbers of each text; none where a tokenizer would not give back its bytes."""
         if self.kept > KEPT:
-            self.forget(self.written)
+            self.forget_rare()
         found, held, sizes, waiting = [[] for _ in texts], [], [], 0
         owners = []
 

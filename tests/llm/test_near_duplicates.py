@@ -4,6 +4,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from perrong.llm.near_dedup import near_duplicates, one_of_each_group
 from perrong.llm.simhash import near_pairs
@@ -59,6 +60,13 @@ def test_all_close_pairs_once(spark):
     assert sorted((r["a"], r["b"]) for r in near_pairs(df, 4, 7).collect()) == want
 
 
+def test_tables_of_fingerprints_are_never_broadcast(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    near_pairs(prints, 4, 7).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark):
     rows = [(i, t, "x", "y") for i, t in TEXTS] + [(None, "no id", "x", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string, component_id string")

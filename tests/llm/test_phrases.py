@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from perrong.llm import phrases
 from perrong.llm.phrases import collocations
@@ -62,3 +64,14 @@ def test_collocations_match_plain_counts(spark, monkeypatch, at_once, slab, held
 def test_no_phrases(spark):
     for rows in [], [(1, "too few words", "en", "?", "?")]:
         assert collocations(spark.createDataFrame(rows, SCHEMA)).collect() == []
+
+
+def test_no_task_adds_up_more_than_its_share_of_pairs(spark):
+    heads, nexts = (x.astype(np.int32) for x in np.divmod(np.arange(4096), 64))
+    rows = spark.createDataFrame([(heads.tobytes(), nexts.tobytes())] * 3, "heads binary, nexts binary")
+    pairs = phrases.frequent_pairs(rows, np.int32, 1, 16, 3).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("pairs"), F.min("n"), F.max("n")
+    )
+    found = pairs.collect()
+    assert sum(r["pairs"] for r in found) == 4096 and {(r[2], r[3]) for r in found} == {(3, 3)}
+    assert len(found) > 8 and max(r["pairs"] for r in found) < 1024

@@ -5,6 +5,8 @@ a group may hold a large share of all rows (one busy stop, the all-null key,
 one topic partition), these helpers split each group into ordered buckets --
 contiguous ranges of the sort order -- work inside each bucket in parallel, and
 carry the state across bucket borders through a small per-bucket summary.
+Numbering splits only the groups that are too large for one task; all others
+go through a plain window, which shuffles their rows once.
 
 The caller supplies ``bucket``: a column whose value never decreases along
 the order within a group (for example the hour of a timestamp that follows
@@ -16,11 +18,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows of a group that one task orders at most, unless the table is huge (see ``_by_size``).
+LARGE_GROUP = 100_000
+
+#: Groups are counted in this many hash slots, so the counts stay small at any number of groups.
+SLOTS = 65_536
+
 
 def _cols(names: list[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _by_size(df: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in groups that one task can order, and the rows in larger groups.
+
+    A slot is crowded if it holds over ``LARGE_GROUP`` rows and over four times
+    its even share of the table.  All groups of a crowded slot count as large.
+    """
+    slot = F.pmod(F.xxhash64(*_cols(group)), F.lit(SLOTS))
+    counts = df.groupBy(slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_rows"))
+    even_share = F.sum("_rows").over(Window.partitionBy()) / SLOTS
+    crowded = counts.withColumn("_most", F.greatest(F.lit(LARGE_GROUP), 4 * even_share)).filter("_rows > _most")
+    crowded = F.broadcast(crowded.select("_slot"))
+    in_crowded = slot == F.col("_slot")
+    return df.join(crowded, in_crowded, "left_anti"), df.join(crowded, in_crowded, "left_semi")
+
+
 def number_within(
     df: DataFrame,
     group: list[str],
@@ -31,10 +54,23 @@ def number_within(
 ) -> DataFrame:
     """1-based place of each row in its group by ``order`` (unique per group).
 
-    Computed as the rank inside the row's bucket plus the row counts of all
-    earlier buckets of the group.  With ``size_as`` the group's row count is
-    added too.
+    In large groups it is the rank inside the row's bucket plus the row counts
+    of all earlier buckets of the group.  With ``size_as`` the group's row count
+    is added too.
     """
+    ordinary, large = _by_size(df, group)
+    window = Window.partitionBy(*_cols(group)).orderBy(F.col(order))
+    added = {number_as: F.row_number().over(window).cast("long")}
+    if size_as:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added = {size_as: F.count(F.lit(1)).over(whole)} | added
+    numbered = ordinary.withColumns(added)
+    return numbered.unionByName(_number_in_buckets(large, group, order, bucket, number_as, size_as))
+
+
+def _number_in_buckets(
+    df: DataFrame, group: list[str], order: str, bucket: Column, number_as: str, size_as: str | None
+) -> DataFrame:
     b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*_cols(group), F.col("_bucket")).orderBy(F.col(order))
     ranked = b.withColumn("_rn", F.row_number().over(inner))

@@ -85,3 +85,16 @@ def test_history_windows_are_bucketed(spark, sf001):
     # Every window is partitioned by the hour bucket as well as the group.
     assert "FLOOR((cast(ingest_seq" in text
     _no_python(text)
+
+
+def _shuffles_by_key(df) -> int:
+    """Shuffles by key in the plan as it ran, once branches without rows were dropped."""
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in ran
+    return ran.count("Exchange hashpartitioning")
+
+
+def test_history_shuffles_ordinary_departures_once(spark, sf001):
+    log = read_table(spark, sf001, "departure_log")
+    assert _shuffles_by_key(history.departure_history(log)) == 1

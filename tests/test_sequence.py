@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from perrong.operators import sequence
 from perrong.operators.sequence import (
     number_within,
     previous_within,
@@ -34,7 +35,13 @@ def _bucket():
     return F.floor(F.col("o") / F.lit(500))
 
 
-def test_number_within(rows):
+@pytest.fixture(params=[100_000, 800, 0])
+def large_group(request, monkeypatch):
+    """No group, only the hot one or every group is too large for one task."""
+    monkeypatch.setattr(sequence, "LARGE_GROUP", request.param)
+
+
+def test_number_within(rows, large_group):
     got = number_within(rows, ["g"], "o", _bucket(), "n", "size").select("g", "o", "n", "size")
     w = Window.partitionBy("g").orderBy("o")
     want = rows.select(
@@ -44,6 +51,16 @@ def test_number_within(rows):
     assert_same(got, want.toPandas())
 
 
+def test_number_within_null_parts_and_repeated_places(spark, large_group):
+    data = [(None, None, 5), (None, None, 5), (None, None, 700), (None, "", 6), ("", None, 7), ("x", "y", 8)]
+    rows = spark.createDataFrame(data, "g string, h string, o long")
+    got = number_within(rows, ["g", "h"], "o", _bucket(), "n", "size")
+    assert got.columns == ["g", "h", "o", "size", "n"]
+    want = [(*r, size, n) for r, size, n in zip(data, [3, 3, 3, 1, 1, 1], [1, 2, 3, 1, 1, 1])]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert number_within(rows.limit(0), ["g", "h"], "o", _bucket()).collect() == []
+
+
 def test_previous_within(rows):
     got = previous_within(rows, ["g"], "o", ["v"], _bucket()).select(
         "g", "o", "previous_v", "has_previous"

delay_change_events: split only departures too large for one task

Symptom: finding the previous delay of each row of a 0.05 GB log wrote and read 591 MB of shuffle.
Evidence: the plan had five exchanges; every departure at a stop was split into ranges of arrival numbers and joined with the last row of each range, although hardly any has more rows than one task can order.
Fix: previous_within now splits only groups in crowded hash slots, as numbering does, and pairs the rows of all other groups in one plain window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1176 -> 529 s, shuffle 6.31 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.11 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5354 -> 1784 s, shuffle 38.11 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 6.65 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 1138 -> 566 s, shuffle 6.01 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.09 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -5,8 +5,8 @@ a group may hold a large share of all rows (one busy stop, the all-null key,
 one topic partition), these helpers split each group into ordered buckets --
 contiguous ranges of the sort order -- work inside each bucket in parallel, and
 carry the state across bucket borders through a small per-bucket summary.
-Numbering splits only the groups that are too large for one task; all others
-go through a plain window, which shuffles their rows once.
+Numbers and predecessors split only the groups that are too large for one task;
+all others go through a plain window, which shuffles their rows once.
 
 The caller supplies ``bucket``: a column whose value never decreases along
 the order within a group (for example the hour of a timestamp that follows
@@ -139,10 +139,20 @@ def previous_within(
 ) -> DataFrame:
     """Add ``previous_<v>`` for each value: the value of the row before in the group.
 
-    Also adds ``has_previous``.  Inside a bucket this is ``lag``; the first row
-    of a bucket takes the last row of the nearest earlier non-empty bucket of
-    its group, found through a per-bucket summary.
+    Also adds ``has_previous``.  In large groups this is ``lag`` inside each
+    bucket; the first row of a bucket takes the last row of the nearest earlier
+    non-empty bucket of its group, found through a per-bucket summary.
     """
+    ordinary, large = _by_size(df, group)
+    window = Window.partitionBy(*_cols(group)).orderBy(F.col(order))
+    added = {f"{prefix}{v}": F.lag(v).over(window) for v in values}
+    paired = ordinary.withColumns(added | {"has_previous": F.row_number().over(window) > 1})
+    return paired.unionByName(_previous_in_buckets(large, group, order, values, bucket, prefix))
+
+
+def _previous_in_buckets(
+    df: DataFrame, group: list[str], order: str, values: list[str], bucket: Column, prefix: str
+) -> DataFrame:
     b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*_cols(group), F.col("_bucket")).orderBy(F.col(order))
     lagged = b.withColumn("_first", F.row_number().over(inner) == 1)

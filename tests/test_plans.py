@@ -98,3 +98,4 @@ def _shuffles_by_key(df) -> int:
 def test_history_shuffles_ordinary_departures_once(spark, sf001):
     log = read_table(spark, sf001, "departure_log")
     assert _shuffles_by_key(history.departure_history(log)) == 1
+    assert _shuffles_by_key(history.delay_change_events(log)) == 1

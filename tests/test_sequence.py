@@ -61,7 +61,7 @@ def test_number_within_null_parts_and_repeated_places(spark, large_group):
     assert number_within(rows.limit(0), ["g", "h"], "o", _bucket()).collect() == []
 
 
-def test_previous_within(rows):
+def test_previous_within(rows, large_group):
     got = previous_within(rows, ["g"], "o", ["v"], _bucket()).select(
         "g", "o", "previous_v", "has_previous"
     )
@@ -73,6 +73,17 @@ def test_previous_within(rows):
     assert_same(got, want.toPandas())
 
 
+def test_previous_within_null_parts_and_repeated_rows(spark, large_group):
+    data = [(None, None, 5, 1), (None, None, 5, 1), (None, None, 700, None), (None, None, 900, 2), (None, "", 6, 3), ("", None, 7, 4)]
+    rows = spark.createDataFrame(data, "g string, h string, o long, v int")
+    got = previous_within(rows, ["g", "h"], "o", ["v"], _bucket())
+    assert got.columns == ["g", "h", "o", "v", "previous_v", "has_previous"]
+    found = [None, 1, 1, None, None, None]
+    want = [(*r, v, i in (1, 2, 3)) for i, (r, v) in enumerate(zip(data, found))]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert previous_within(rows.limit(0), ["g", "h"], "o", ["v"], _bucket()).collect() == []
+
+
 def test_running_max_and_sum(rows):
     got = running_max_before(rows, ["g"], "o", "t", _bucket(), "m")
     got = running_sum_within(got, ["g"], ["o"], F.col("t").cast("long"), _bucket(), "s")

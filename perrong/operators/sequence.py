line_headways: add up group sizes without gathering them in one task

Symptom: pairing the departures of each line over a 0.05 GB log wrote 169 MB of shuffle and read 207 MB; splitting only large groups, as previous_within has done since the last commit, left 68 and 105 MB, but one task then read all counts of hash slots, 16,267 rows over a small log and 61,108 over a larger one.
Evidence: the total of the counts was a window over all slots, planned as an exchange to a single partition.
Fix: the total is a sum of partial sums, broadcast as one row, and reads the same shuffled counts again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 616 s, shuffle 1.38 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3236 -> 2575 s, shuffle 6.68 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 914 -> 685 s, shuffle 1.48 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Rows of a group that one task orders at most, unless the table is huge (see ``_by_size``).
 LARGE_GROUP = 100_000
 
-#: Groups are counted in this many hash slots, so the counts stay small at any number of groups.
+#: Groups are counted in this many hash slots (a power of two), so the counts stay small at any number of groups.
 SLOTS = 65_536
 
 
@@ -35,10 +35,11 @@ def _by_size(df: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
     A slot is crowded if it holds over ``LARGE_GROUP`` rows and over four times
     its even share of the table.  All groups of a crowded slot count as large.
     """
-    slot = F.pmod(F.xxhash64(*_cols(group)), F.lit(SLOTS))
+    slot = F.xxhash64(*_cols(group)).bitwiseAND(SLOTS - 1)
     counts = df.groupBy(slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_rows"))
-    even_share = F.sum("_rows").over(Window.partitionBy()) / SLOTS
-    crowded = counts.withColumn("_most", F.greatest(F.lit(LARGE_GROUP), 4 * even_share)).filter("_rows > _most")
+    total = F.broadcast(counts.agg(F.sum("_rows").alias("_total")))
+    above_share = F.col("_rows") * SLOTS > 4 * F.col("_total")
+    crowded = counts.filter(F.col("_rows") > LARGE_GROUP).join(total, above_share)
     crowded = F.broadcast(crowded.select("_slot"))
     in_crowded = slot == F.col("_slot")
     return df.join(crowded, in_crowded, "left_anti"), df.join(crowded, in_crowded, "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from perrong.operators import board, delays, history, latest, messages, snapshots
+from perrong.operators import board, delays, history, latest, messages, reliability, snapshots
 from perrong.sources.tables import read_table
 
 
@@ -99,3 +99,14 @@ def test_history_shuffles_ordinary_departures_once(spark, sf001):
     log = read_table(spark, sf001, "departure_log")
     assert _shuffles_by_key(history.departure_history(log)) == 1
     assert _shuffles_by_key(history.delay_change_events(log)) == 1
+
+
+def test_headways_shuffle_departures_twice_and_gather_nothing(spark, sf001):
+    log = read_table(spark, sf001, "departure_log")
+    headways = reliability.line_headways(log)
+    # Once to find the newest rows, once to pair the departures of a line.
+    assert _shuffles_by_key(headways) == 2
+    # Only sums of the slot counts meet in one task, not the counts.
+    lines = [line.strip(" :+-") for line in plan_text(headways, "simple").splitlines()]
+    gathered = [below for line, below in zip(lines, lines[1:]) if line.startswith("Exchange SinglePartition")]
+    assert gathered and all("partial_sum" in below for below in gathered)
